@@ -33,42 +33,27 @@ from martforge.functions.expressions import (
     round_money,
 )
 
-# name -> (partials, final). Partials are (alias, aggregate) pairs.
-_MEASURES: dict[str, tuple[list[tuple[str, Column]], Column]] = {}
-
-
-def _define(name: str, partials: list[tuple[str, Column]], final: Column) -> None:
-    _MEASURES[name] = (partials, final.alias(name))
-
-
-def _build() -> None:
-    _define("Revenue", [("__rev", F.sum("SalesAmount"))], round_money("__rev"))
-    _define(
-        "GrossProfit",
-        [("__gp", F.sum(gross_profit("SalesAmount", "TotalCost")))],
-        round_money("__gp"),
-    )
-    _define(
-        "AvgMarginPct",
-        [
-            ("__mh_sum", F.sum(margin_hundredths("SalesAmount", "TotalCost"))),
-            ("__mh_n", F.count(margin_hundredths("SalesAmount", "TotalCost"))),
-        ],
-        divide_round(F.col("__mh_sum"), F.col("__mh_n") * 100, 2),
-    )
-    _define("UnitsSold", [("__units", F.sum("SalesQuantity"))], F.col("__units").cast("bigint"))
-    _define(
-        "NetRevenue",
-        [("__net", F.sum(net_sales("SalesAmount", "ReturnAmount")))],
-        round_money("__net"),
-    )
-    _define("Transactions", [("__lines", F.count(F.lit(1)))], F.col("__lines").cast("bigint"))
-    _define("Stores", [("__stores", F.count_distinct("StoreKey"))], F.col("__stores").cast("bigint"))
-
+MEASURE_NAMES: tuple[str, ...] = (
+    "Revenue", "GrossProfit", "AvgMarginPct", "UnitsSold", "NetRevenue", "Transactions", "Stores",
+)
 
-_build()
 
-MEASURE_NAMES: tuple[str, ...] = tuple(_MEASURES)
+def _definitions() -> dict[str, tuple[list[tuple[str, Column]], Column]]:
+    """name -> (partial aggregates as (alias, aggregate) pairs, final expression)."""
+    margin = margin_hundredths("SalesAmount", "TotalCost")
+    defs = {
+        "Revenue": ([("__rev", F.sum("SalesAmount"))], round_money("__rev")),
+        "GrossProfit": ([("__gp", F.sum(gross_profit("SalesAmount", "TotalCost")))], round_money("__gp")),
+        "AvgMarginPct": (
+            [("__mh_sum", F.sum(margin)), ("__mh_n", F.count(margin))],
+            divide_round(F.col("__mh_sum"), F.col("__mh_n") * 100, 2),
+        ),
+        "UnitsSold": ([("__units", F.sum("SalesQuantity"))], F.col("__units").cast("bigint")),
+        "NetRevenue": ([("__net", F.sum(net_sales("SalesAmount", "ReturnAmount")))], round_money("__net")),
+        "Transactions": ([("__lines", F.count(F.lit(1)))], F.col("__lines").cast("bigint")),
+        "Stores": ([("__stores", F.count_distinct("StoreKey"))], F.col("__stores").cast("bigint")),
+    }
+    return {name: (partials, final.alias(name)) for name, (partials, final) in defs.items()}
 
 
 def grouped_measures(sales: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -76,12 +61,13 @@ def grouped_measures(sales: DataFrame, by: Sequence[str], measures: Sequence[str
 
     An empty ``by`` gives one row over all lines.
     """
-    unknown = [m for m in measures if m not in _MEASURES]
+    defs = _definitions()
+    unknown = [m for m in measures if m not in defs]
     if unknown:
         raise ValueError(f"unknown measures {unknown}; known: {list(MEASURE_NAMES)}")
     partials: dict[str, Column] = {}
     for m in measures:
-        for alias, agg in _MEASURES[m][0]:
+        for alias, agg in defs[m][0]:
             partials[alias] = agg
     aggregated = sales.groupBy(*by).agg(*[agg.alias(alias) for alias, agg in partials.items()])
-    return aggregated.select(*by, *[_MEASURES[m][1] for m in measures])
+    return aggregated.select(*by, *[defs[m][1] for m in measures])
