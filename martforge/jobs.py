@@ -10,9 +10,13 @@ argument.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martforge.plans import marts, reports
+from martforge.plans import contracts, curation, marts, profiling, quality, refresh, reports
+from martforge.session import fresh_folder
+from martforge.sources import export
 from martforge.sources.tables import load_tables
+from martforge.sources.warehouse import Warehouse
 
 # ------------------------------------------------------------------ marts
 
@@ -239,3 +243,230 @@ def product_hierarchy_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct online customers per month."""
     return reports.approx_distinct_customers_by_month(_lines(spark, folder, "date", online_only=True))
+
+
+# -------------------------------------------------------------- profiling
+
+
+def table_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts of every warehouse table."""
+    return profiling.table_summary(load_tables(spark, folder))
+
+
+def table_row_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each table's share of all warehouse rows."""
+    return profiling.table_row_share(load_tables(spark, folder))
+
+
+def column_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs and exact distinct counts per column of the customer dimension."""
+    return profiling.column_overview(load_tables(spark, folder)["dim_customer"])
+
+
+def column_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Kind of each column of the customer dimension."""
+    return profiling.column_classify(load_tables(spark, folder)["dim_customer"])
+
+
+def numeric_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Range and mean of every numeric column of the online sales fact."""
+    return profiling.numeric_stats(load_tables(spark, folder)["fact_online_sales"])
+
+
+def date_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Range of every date-like column of the online sales fact."""
+    return profiling.date_ranges(load_tables(spark, folder)["fact_online_sales"])
+
+
+def top_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent values of the customer dimension's categorical columns."""
+    return profiling.top_values(load_tables(spark, folder)["dim_customer"])
+
+
+def profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Full profile of the online sales fact."""
+    return profiling.profile_table(load_tables(spark, folder)["fact_online_sales"])
+
+
+def approx_column_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One-pass column overview of the online sales fact with estimated distinct counts."""
+    return profiling.approx_column_overview(load_tables(spark, folder)["fact_online_sales"])
+
+
+# ------------------------------------------------------------ data tests
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Store sales lines without a channel key."""
+    return quality.check_not_null(load_tables(spark, folder)["fact_sales"], "channelKey")
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Online sales keys held by more than one row."""
+    return quality.check_unique(load_tables(spark, folder)["fact_online_sales"], "OnlineSalesKey")
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Store sales channel keys outside the four known channels."""
+    return quality.check_accepted_values(load_tables(spark, folder)["fact_sales"], "channelKey", (1, 2, 3, 4))
+
+
+def source_test_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """The 26 source data tests."""
+    return quality.source_test_suite(load_tables(spark, folder))
+
+
+def mart_test_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """The 17 mart data tests over freshly built marts."""
+    t = load_tables(spark, folder)
+    return quality.mart_test_suite(
+        {
+            "all_sales": marts.all_sales(t),
+            "dim_product_enriched": marts.dim_product_enriched(
+                t["dim_product"], t["dim_product_subcategory"], t["dim_product_category"]
+            ),
+            "dim_store_enriched": marts.dim_store_enriched(t["dim_store"], t["dim_geography"]),
+            "dim_customer_enriched": marts.dim_customer_enriched(t["dim_customer"], t["dim_geography"]),
+        }
+    )
+
+
+def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs in the declared required columns of online sales."""
+    return quality.check_required_columns(
+        load_tables(spark, folder)["fact_online_sales"], contracts.required_columns("fact_online_sales")
+    )
+
+
+def check_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared primary and alternate key violations of the twelve sources."""
+    return quality.check_keys(load_tables(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan counts of the 16 declared references among the sources."""
+    return quality.check_foreign_keys(load_tables(spark, folder))
+
+
+# --------------------------------------------------------------- curation
+
+
+def _warehouse(spark: SparkSession, root: str | None, label: str) -> Warehouse:
+    return Warehouse(spark, root or fresh_folder(spark, label))
+
+
+def online_sales_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Curated online sales: the latest version of every sales line, merged into a stored table."""
+    fact = load_tables(spark, folder)["fact_online_sales"]
+    return curation.upsert_latest(_warehouse(spark, root, "curated"), "online_sales", fact, "OnlineSalesKey")
+
+
+def store_sales_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Curated store sales: the latest version of every sales line, merged into a stored table."""
+    fact = load_tables(spark, folder)["fact_sales"]
+    return curation.upsert_latest(_warehouse(spark, root, "curated"), "store_sales", fact, "SalesKey")
+
+
+def customer_latest_version(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The customer extract cleaned to its current row per key, stored as dim_customer_current."""
+    dim = load_tables(spark, folder)["dim_customer"]
+    return curation.curate_latest(
+        _warehouse(spark, root, "curated"), "dim_customer_current", dim, "CustomerKey", curation.DIMENSION_VERSION_ORDER
+    )
+
+
+def store_latest_version(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The store extract cleaned to its current row per key, stored as dim_store_current."""
+    dim = load_tables(spark, folder)["dim_store"]
+    return curation.curate_latest(
+        _warehouse(spark, root, "curated"), "dim_store_current", dim, "StoreKey", curation.DIMENSION_VERSION_ORDER
+    )
+
+
+def fact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeats and multi-version keys in both sales facts."""
+    t = load_tables(spark, folder)
+    return curation.duplicate_report(t["fact_sales"], "fact_sales", "SalesKey").unionByName(
+        curation.duplicate_report(t["fact_online_sales"], "fact_online_sales", "OnlineSalesKey")
+    )
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and amount by source and days from sale to load."""
+    t = load_tables(spark, folder)
+    cols = ["DateKey", "LoadDate", "SalesAmount"]
+    lines = t["fact_sales"].select(F.lit(marts.STORE_SOURCE).alias("source"), *cols).unionByName(
+        t["fact_online_sales"].select(F.lit(marts.ONLINE_SOURCE).alias("source"), *cols)
+    )
+    return curation.late_arrival_profile(lines)
+
+
+def sale_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales keys shared by store and online sales."""
+    t = load_tables(spark, folder)
+    return curation.sale_key_collisions(
+        t["fact_sales"].select(F.col("SalesKey").alias("key")),
+        t["fact_online_sales"].select(F.col("OnlineSalesKey").alias("key")),
+    )
+
+
+# ------------------------------------------------------- storage and export
+
+
+def rebuild_if_empty(spark: SparkSession, folder: str, root: str | None = None, force: bool = False) -> DataFrame:
+    """Store the merged sales as all_sales_merged unless it is already stored and non-empty."""
+    t = load_tables(spark, folder)
+    warehouse = _warehouse(spark, root, "warehouse")
+    return refresh.build_if_empty(
+        warehouse, "all_sales_merged", lambda: marts.merge_sales(t["fact_sales"], t["fact_online_sales"]), force
+    )
+
+
+def parquet_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Online sales exported as Snappy Parquet and read back."""
+    target = path or f"{fresh_folder(spark, 'export')}/fact_online_sales.parquet"
+    return export.parquet_export(load_tables(spark, folder)["fact_online_sales"], target)
+
+
+def export_bundle(spark: SparkSession, folder: str, out_dir: str | None = None, only: str | None = None) -> DataFrame:
+    """The sales mart and BI dimensions exported as Parquet, with a manifest."""
+    t = load_tables(spark, folder)
+    builders = refresh.mart_builders(t)
+    bundle = {
+        "all_sales": builders["all_sales"](),
+        "dim_date": t["dim_date"],
+        "dim_product_enriched": builders["dim_product_enriched"](),
+        "dim_store_enriched": builders["dim_store_enriched"](),
+        "dim_customer_enriched": builders["dim_customer_enriched"](),
+        "dim_channel_enriched": builders["dim_channel_enriched"](),
+        "dim_promotion": t["dim_promotion"],
+        "dim_currency": t["dim_currency"],
+    }
+    return export.export_bundle(spark, bundle, out_dir or fresh_folder(spark, "bi-export"), only)
+
+
+def mart_build_and_test(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Build and store the five marts, then run the 43 declared data tests."""
+    return refresh.mart_build_and_test(_warehouse(spark, root, "warehouse"), load_tables(spark, folder))
+
+
+def profile_warehouse(spark: SparkSession, folder: str, only: str | None = None, summary_only: bool = False,
+                      history: str | None = None) -> DataFrame:
+    """Profile rows of all twelve tables (or one); a full run is appended to ``history`` with its timestamp."""
+    summary, profile = profiling.profile_warehouse(load_tables(spark, folder), only, summary_only)
+    if profile is None:
+        return spark.createDataFrame([], profiling_schema(spark))
+    if only is None:
+        profiling.save_profile_run(profile, history or f"{fresh_folder(spark, 'profile-history')}")
+    return profile
+
+
+def profiling_schema(spark: SparkSession):
+    """Schema of a warehouse profile row."""
+    from pyspark.sql import types as T
+
+    return T.StructType.fromDDL(
+        "table_name string, column_name string, nulls bigint, null_pct double, distinct_values bigint, kind string, "
+        "min_value double, avg_value double, max_value double, date_min string, date_max string, "
+        f"top_values {profiling.TOP_VALUE_TYPE}"
+    )
