@@ -51,8 +51,10 @@ def round_money(c: ColumnLike, digits: int = 2) -> Column:
 def round_half_away(c: ColumnLike, digits: int = 2) -> Column:
     """Round half away from zero for any numeric type.
 
-    Decimals use ``round``; doubles use ``sign(x) * floor(abs(x) * 10^d + 0.5) / 10^d``
-    because ``round`` on a double works on its binary value.
+    Computed as ``sign(x) * floor(abs(x) * 10^d + 0.5) / 10^d`` on the stored
+    binary value (so 1.005, stored as 1.00499..., gives 1.0), which is how SQL
+    engines round doubles; Spark's ``round`` on a double rounds its decimal text
+    instead. For decimals use :func:`round_money`.
     """
     x = _col(c)
     scale = float(10**digits)
