@@ -38,6 +38,7 @@ def start_csv_folder_load(
         spark.readStream.schema(with_corrupt)
         .option("header", "true").option("escape", '"').option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT).option("maxFilesPerTrigger", files_per_batch)
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(source_dir)
         .withColumn("__file", F.col("_metadata.file_name"))
     )
