@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,27 @@ def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     return {r["name"]: int(r["rows"]) for r in counted}
 
 
+def side_stats(frames: Mapping[str, tuple[DataFrame, str | None]]) -> dict[str, tuple[int, int]]:
+    """(rows, largest number of rows sharing one key) per named DataFrame, in a single Spark job.
+
+    A frame given without a key reports a multiplicity of 1. The multiplicity
+    bounds how much a left lookup on that key can multiply the probe rows.
+    """
+    if not frames:
+        return {}
+    parts = []
+    for name, (df, key) in frames.items():
+        if key is None:
+            part = df.agg(F.count(F.lit(1)).alias("rows"), F.lit(1).cast("long").alias("dup"))
+        else:
+            per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+            part = per_key.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("rows"),
+                               F.coalesce(F.max("__n"), F.lit(1)).alias("dup"))
+        parts.append(part.select(F.lit(name).alias("name"), F.col("rows").cast("long"), F.col("dup").cast("long")))
+    counted = reduce(DataFrame.unionByName, parts).collect()
+    return {r["name"]: (int(r["rows"]), int(r["dup"])) for r in counted}
+
+
 def fits_broadcast(df: DataFrame, rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``rows`` rows of ``df``'s schema fit the broadcast budget."""
     return rows * estimated_row_bytes(df) <= max_bytes
@@ -73,26 +94,21 @@ def lookup(
     broadcast: bool | None = None,
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Left-join ``side`` onto ``probe`` and return probe columns plus the side's non-key columns.
+    """Left-join ``side`` onto ``probe``: the probe's columns (join keys first) plus the side's non-key columns.
 
-    ``on`` is a shared column name or a list of (probe column, side column) pairs;
-    only the probe's key columns survive, so probe keys persist on a miss.
-    ``broadcast`` None measures the side now; True or False uses a decision
-    already taken (see :func:`plan_lookups`).
+    ``on`` is a shared column name or a list of (probe column, side column)
+    pairs; the probe's key values survive a miss. ``broadcast`` None measures
+    the side now; True or False uses a decision already taken (see
+    :func:`plan_lookups`); False leaves the strategy to the planner.
     """
     pairs = [(on, on)] if isinstance(on, str) else list(on)
-    side_keys = {s for _, s in pairs}
+    side_keys = {s.lower() for _, s in pairs}
     renamed = side.select(
-        *[F.col(s).alias(f"__k{i}") for i, (_, s) in enumerate(pairs)],
-        *[c for c in side.columns if c not in side_keys],
+        *[F.col(s).alias(p) for p, s in pairs],
+        *[F.col(f"`{c}`") for c in side.columns if c.lower() not in side_keys],
     )
     if broadcast is None:
         broadcast = fits_broadcast(side, row_counts({"side": side})["side"], max_bytes)
     if broadcast:
         renamed = F.broadcast(renamed)
-    cond: Column = reduce(
-        lambda acc, c: acc & c,
-        [probe[p] == renamed[f"__k{i}"] for i, (p, _) in enumerate(pairs)],
-    )
-    joined = probe.join(renamed, cond, "left")
-    return joined.drop(*[f"__k{i}" for i in range(len(pairs))])
+    return probe.join(renamed, [p for p, _ in pairs], "left")

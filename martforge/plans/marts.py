@@ -30,7 +30,7 @@ from martforge.functions.expressions import (
     quarter_from_label,
     zero_if_null,
 )
-from martforge.operators.lookups import DEFAULT_BROADCAST_BYTES, lookup, plan_lookups
+from martforge.operators.lookups import DEFAULT_BROADCAST_BYTES, fits_broadcast, lookup, plan_lookups, side_stats
 from martforge.operators.relational import append_unknown_member, labelled_counts
 
 # Columns of the conformed sales set, in order, with their types.
@@ -119,29 +119,40 @@ def dim_channel_enriched(dim_channel: DataFrame) -> DataFrame:
     return append_unknown_member(base, {"ChannelKey": UNKNOWN_CHANNEL_KEY, "ChannelName": "Unspecified"})
 
 
+def _subcategory_side(dim_product_subcategory: DataFrame) -> DataFrame:
+    return dim_product_subcategory.select(
+        F.col("ProductSubcategoryKey").alias("__subcat"),
+        F.col("ProductSubcategoryKey"),
+        "ProductSubcategoryName",
+        F.col("ProductCategoryKey").alias("__cat"),
+    )
+
+
+def _category_side(dim_product_category: DataFrame) -> DataFrame:
+    return dim_product_category.select(
+        F.col("ProductCategoryKey").alias("__cat"), "ProductCategoryKey", "ProductCategoryName"
+    )
+
+
 def dim_product_enriched(
-    dim_product: DataFrame, dim_product_subcategory: DataFrame, dim_product_category: DataFrame
+    dim_product: DataFrame, dim_product_subcategory: DataFrame, dim_product_category: DataFrame,
+    broadcast: Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """Products with their subcategory and category keys and names.
 
     The hierarchy keys come from the looked-up rows, so a break at any level
-    leaves that level and the ones above it NULL.
+    leaves that level and the ones above it NULL. ``broadcast`` holds decisions
+    for the 'subcategory' and 'category' lookups already taken by the caller;
+    without it they are measured here.
     """
     product = dim_product.select(
         "ProductKey", "ProductName", "BrandName", "ColorName", "ClassName", "StyleName",
         F.col("Status").alias("ProductStatus"), "UnitCost", "UnitPrice",
         F.col("ProductSubcategoryKey").alias("__subcat"),
     )
-    subcat = dim_product_subcategory.select(
-        F.col("ProductSubcategoryKey").alias("__subcat"),
-        F.col("ProductSubcategoryKey"),
-        "ProductSubcategoryName",
-        F.col("ProductCategoryKey").alias("__cat"),
-    )
-    category = dim_product_category.select(
-        F.col("ProductCategoryKey").alias("__cat"), "ProductCategoryKey", "ProductCategoryName"
-    )
-    fits = plan_lookups({"subcategory": subcat, "category": category})
+    subcat = _subcategory_side(dim_product_subcategory)
+    category = _category_side(dim_product_category)
+    fits = broadcast if broadcast is not None else plan_lookups({"subcategory": subcat, "category": category})
     with_sub = lookup(product, subcat, "__subcat", broadcast=fits["subcategory"])
     with_cat = lookup(with_sub, category, "__cat", broadcast=fits["category"])
     return with_cat.select(
@@ -161,8 +172,11 @@ def _geography_role(dim_geography: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def dim_store_enriched(dim_store: DataFrame, dim_geography: DataFrame) -> DataFrame:
-    """Stores with their geography flattened in; one row per store row."""
+def dim_store_enriched(dim_store: DataFrame, dim_geography: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """Stores with their geography flattened in; one row per store row.
+
+    ``broadcast`` is the caller's decision for the geography lookup (measured here when None).
+    """
     store = dim_store.select(
         "StoreKey", "StoreName", "StoreType",
         F.col("Status").alias("StoreStatus"),
@@ -171,11 +185,14 @@ def dim_store_enriched(dim_store: DataFrame, dim_geography: DataFrame) -> DataFr
         "EmployeeCount", "SellingAreaSize",
         F.col("GeographyKey").alias("__geo"),
     )
-    return lookup(store, _geography_role(dim_geography, "Store"), "__geo").drop("__geo")
+    return lookup(store, _geography_role(dim_geography, "Store"), "__geo", broadcast=broadcast).drop("__geo")
 
 
-def dim_customer_enriched(dim_customer: DataFrame, dim_geography: DataFrame) -> DataFrame:
-    """Customers with a full name and their geography; one row per customer row, repeats kept."""
+def dim_customer_enriched(dim_customer: DataFrame, dim_geography: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """Customers with a full name and their geography; one row per customer row, repeats kept.
+
+    ``broadcast`` is the caller's decision for the geography lookup (measured here when None).
+    """
     customer = dim_customer.select(
         "CustomerKey",
         customer_name("FirstName", "LastName").alias("CustomerName"),
@@ -183,7 +200,7 @@ def dim_customer_enriched(dim_customer: DataFrame, dim_geography: DataFrame) ->
         "NumberCarsOwned", "TotalChildren", "NumberChildrenAtHome", "HouseOwnerFlag",
         F.col("GeographyKey").alias("__geo"),
     )
-    return lookup(customer, _geography_role(dim_geography, "Customer"), "__geo").drop("__geo")
+    return lookup(customer, _geography_role(dim_geography, "Customer"), "__geo", broadcast=broadcast).drop("__geo")
 
 
 # ------------------------------------------------------------ sales lines
@@ -205,7 +222,33 @@ def _date_side(dim_date: DataFrame) -> DataFrame:
     )
 
 
-def _lookup_sides(tables: Mapping[str, DataFrame], attach: Iterable[str]) -> dict[str, DataFrame]:
+# Nested lookup sides of each flattened attachment, with their join keys.
+_NESTED_OF = {"store": ("geography",), "customer": ("geography",), "product": ("subcategory", "category")}
+
+
+def _nested_sides(tables: Mapping[str, DataFrame], attach: Iterable[str]) -> dict[str, tuple[DataFrame, str]]:
+    """Lookup sides used inside the flattened dimensions the attachments need, with their keys."""
+    nested: dict[str, tuple[DataFrame, str]] = {}
+    attach = set(attach)
+    if attach & {"store", "customer"}:
+        nested["geography"] = (_geography_role(tables["dim_geography"], "Any"), "__geo")
+    if "product" in attach:
+        nested["subcategory"] = (_subcategory_side(tables["dim_product_subcategory"]), "__subcat")
+        nested["category"] = (_category_side(tables["dim_product_category"]), "__cat")
+    return nested
+
+
+def _base_tables(tables: Mapping[str, DataFrame], attach: Iterable[str]) -> dict[str, DataFrame]:
+    """The dimension table each attachment starts from (before any nested lookup)."""
+    source = {"date": "dim_date", "channel": "dim_channel", "store": "dim_store", "product": "dim_product",
+              "customer": "dim_customer", "promotion": "dim_promotion", "currency": "dim_currency"}
+    return {name: tables[source[name]].select(F.lit(1).alias("__one")) for name in attach}
+
+
+def _lookup_sides(
+    tables: Mapping[str, DataFrame], attach: Iterable[str], nested: Mapping[str, bool]
+) -> dict[str, DataFrame]:
+    """The lookup side of each attachment, flattened with the given nested broadcast decisions."""
     sides: dict[str, DataFrame] = {}
     for name in attach:
         if name == "date":
@@ -215,16 +258,18 @@ def _lookup_sides(tables: Mapping[str, DataFrame], attach: Iterable[str]) -> dic
                 F.col("ChannelKey").alias("__channel"), F.col("ChannelName").alias("__channel_name")
             )
         elif name == "store":
-            sides[name] = dim_store_enriched(tables["dim_store"], tables["dim_geography"]).drop("StoreCloseDate")
+            sides[name] = dim_store_enriched(
+                tables["dim_store"], tables["dim_geography"], nested["geography"]
+            ).drop("StoreCloseDate")
         elif name == "product":
             sides[name] = dim_product_enriched(
-                tables["dim_product"], tables["dim_product_subcategory"], tables["dim_product_category"]
+                tables["dim_product"], tables["dim_product_subcategory"], tables["dim_product_category"], nested
             ).select(
                 "ProductKey", "ProductName", "BrandName", "ColorName", "ClassName", "StyleName",
                 "ProductStatus", "ProductCategoryName", "ProductSubcategoryName",
             )
         elif name == "customer":
-            sides[name] = dim_customer_enriched(tables["dim_customer"], tables["dim_geography"]).select(
+            sides[name] = dim_customer_enriched(tables["dim_customer"], tables["dim_geography"], nested["geography"]).select(
                 "CustomerKey", "CustomerName", "Gender", "BirthDate", "YearlyIncome", "Education",
                 "Occupation", "NumberCarsOwned", "TotalChildren",
                 "CustomerCity", "CustomerState", "CustomerCountry", "CustomerContinent",
@@ -240,6 +285,43 @@ def _lookup_sides(tables: Mapping[str, DataFrame], attach: Iterable[str]) -> dic
     return sides
 
 
+def _decide_broadcasts(
+    tables: Mapping[str, DataFrame], attach: list[str], max_bytes: int
+) -> tuple[dict[str, bool], dict[str, DataFrame], dict[str, bool]]:
+    """Flattened lookup sides and every broadcast decision, from one measuring job.
+
+    The job counts each base dimension and each nested side, and finds the
+    largest number of nested rows sharing one key; a flattened side has at
+    most base rows times those multiplicities, which is the bound checked
+    against the budget.
+    """
+    nested = _nested_sides(tables, attach)
+    stats = side_stats({**{n: v for n, v in nested.items()},
+                        **{f"base:{n}": (df, None) for n, df in _base_tables(tables, attach).items()}})
+    nested_fit = {n: fits_broadcast(df, stats[n][0], max_bytes) for n, (df, _) in nested.items()}
+    sides = _lookup_sides(tables, attach, nested_fit)
+    outer_fit = {}
+    for name, side in sides.items():
+        bound = stats[f"base:{name}"][0]
+        for sub in _NESTED_OF.get(name, ()):
+            bound *= stats[sub][1]
+        outer_fit[name] = fits_broadcast(side, bound, max_bytes)
+    return nested_fit, sides, outer_fit
+
+
+def _spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the facts arrive in fewer partitions than there are cores.
+
+    Large fact tables are read in many splits and pass through untouched; only
+    an input of a few unsplittable files gets a round-robin redistribution, so
+    the per-line joins and projections do not run on a handful of tasks.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def sales_lines(
     tables: Mapping[str, DataFrame],
     attach: Iterable[str] = (),
@@ -255,8 +337,10 @@ def sales_lines(
     ``sources`` restricts the lines to 'Store' and/or 'Online' sales.
     """
     wanted = list(dict.fromkeys(attach))
-    sides = _lookup_sides(tables, wanted)
-    broadcast = plan_lookups(sides, max_broadcast_bytes) if sides else {}
+    if wanted:
+        _, sides, broadcast = _decide_broadcasts(tables, wanted, max_broadcast_bytes)
+    else:
+        sides, broadcast = {}, {}
 
     sources = set(sources)
     branches = []
@@ -276,6 +360,7 @@ def sales_lines(
     if not branches:
         raise ValueError("no sales source selected")
     lines = branches[0] if len(branches) == 1 else branches[0].unionByName(branches[1])
+    lines = _spread(lines)
 
     for name in wanted:
         side = sides[name]
