@@ -44,27 +44,46 @@ def estimated_row_bytes(df: DataFrame) -> int:
 
 
 def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several DataFrames in a single Spark job."""
-    if not frames:
-        return {}
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
-        for name, df in frames.items()
-    ]
-    counted = reduce(DataFrame.unionByName, parts).collect()
-    return {r["name"]: int(r["rows"]) for r in counted}
+    """Row counts of several DataFrames in at most one Spark job (see :func:`side_stats`)."""
+    return {name: rows for name, (rows, _) in side_stats({n: (df, None) for n, df in frames.items()}).items()}
+
+
+# Measured (rows, multiplicity) of lookup sides, per session, keyed by the side's plan and input files.
+_MEASURED: dict[tuple, tuple[int, int]] = {}
+
+
+def _measure_key(df: DataFrame, key: str | None) -> tuple | None:
+    """Identity of a measurement: the side's plan and the exact files it reads.
+
+    Rewriting a table produces new file names, so a rewritten input never
+    matches an earlier measurement. Sides that read no files are not remembered.
+    """
+    files = tuple(sorted(df.inputFiles()))
+    if not files:
+        return None
+    return (id(df.sparkSession), df.semanticHash(), key, files)
 
 
 def side_stats(frames: Mapping[str, tuple[DataFrame, str | None]]) -> dict[str, tuple[int, int]]:
-    """(rows, largest number of rows sharing one key) per named DataFrame, in a single Spark job.
+    """(rows, largest number of rows sharing one key) per named DataFrame, in at most one Spark job.
 
     A frame given without a key reports a multiplicity of 1. The multiplicity
     bounds how much a left lookup on that key can multiply the probe rows.
+    Results are remembered for the session while the inputs stay the same files.
     """
     if not frames:
         return {}
-    parts = []
+    known: dict[str, tuple[int, int]] = {}
+    keys: dict[str, tuple | None] = {}
     for name, (df, key) in frames.items():
+        keys[name] = _measure_key(df, key)
+        if keys[name] is not None and keys[name] in _MEASURED:
+            known[name] = _MEASURED[keys[name]]
+    missing = {n: v for n, v in frames.items() if n not in known}
+    if not missing:
+        return known
+    parts = []
+    for name, (df, key) in missing.items():
         if key is None:
             part = df.agg(F.count(F.lit(1)).alias("rows"), F.lit(1).cast("long").alias("dup"))
         else:
@@ -73,7 +92,11 @@ def side_stats(frames: Mapping[str, tuple[DataFrame, str | None]]) -> dict[str,
                                F.coalesce(F.max("__n"), F.lit(1)).alias("dup"))
         parts.append(part.select(F.lit(name).alias("name"), F.col("rows").cast("long"), F.col("dup").cast("long")))
     counted = reduce(DataFrame.unionByName, parts).collect()
-    return {r["name"]: (int(r["rows"]), int(r["dup"])) for r in counted}
+    for r in counted:
+        known[r["name"]] = (int(r["rows"]), int(r["dup"]))
+        if keys[r["name"]] is not None:
+            _MEASURED[keys[r["name"]]] = known[r["name"]]
+    return known
 
 
 def fits_broadcast(df: DataFrame, rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:

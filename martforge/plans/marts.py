@@ -327,6 +327,7 @@ def sales_lines(
     attach: Iterable[str] = (),
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     sources: Iterable[str] = (STORE_SOURCE, ONLINE_SOURCE),
+    spread: bool = False,
 ) -> DataFrame:
     """Merged sales lines with the attributes of the requested dimensions.
 
@@ -335,6 +336,9 @@ def sales_lines(
     dimension key multiplies it. Attribute names are those of the mart
     (CalendarYear, ChannelName, StoreCountry, ProductCategoryName, ...).
     ``sources`` restricts the lines to 'Store' and/or 'Online' sales.
+    ``spread`` redistributes lines that arrive in fewer partitions than there
+    are cores (see :func:`_spread`); worth it when every line is written out,
+    not when the lines are aggregated right away.
     """
     wanted = list(dict.fromkeys(attach))
     if wanted:
@@ -360,7 +364,8 @@ def sales_lines(
     if not branches:
         raise ValueError("no sales source selected")
     lines = branches[0] if len(branches) == 1 else branches[0].unionByName(branches[1])
-    lines = _spread(lines)
+    if spread:
+        lines = _spread(lines)
 
     for name in wanted:
         side = sides[name]
@@ -413,7 +418,7 @@ def all_sales(tables: Mapping[str, DataFrame], max_broadcast_bytes: int = DEFAUL
     2 places (NULL unless the amount is positive) and NetSalesAmount the
     amount less returns.
     """
-    lines = sales_lines(tables, ATTACHMENTS, max_broadcast_bytes)
+    lines = sales_lines(tables, ATTACHMENTS, max_broadcast_bytes, spread=True)
     derived = {
         "ReturnAmount": zero_if_null("ReturnAmount").cast("decimal(19,4)"),
         "DiscountAmount": zero_if_null("DiscountAmount").cast("decimal(19,4)"),

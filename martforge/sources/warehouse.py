@@ -16,7 +16,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_PREFIX = "version-"
 _MARKER = "_SUCCESS"
@@ -82,12 +83,16 @@ class Warehouse:
         """Rows of the current version; 0 when the table is missing."""
         return self.read(name).count() if self.exists(name) else 0
 
-    def write(self, name: str, df: DataFrame) -> str:
-        """Store ``df`` as the new version of ``name``, wholly replacing what readers see; returns its folder."""
+    def write(self, name: str, df: DataFrame) -> int:
+        """Store ``df`` as the new version of ``name``, wholly replacing what readers see; returns rows written.
+
+        The rows are counted while they are written, without reading them back.
+        """
         version = f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.table_folder(name)}/{version}"
-        df.write.mode("errorifexists").parquet(folder)
-        return folder
+        written = Observation(f"write-{name}-{version}")
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
+        return int(written.get["rows"])
 
     def register_views(self) -> list[str]:
         """Expose every stored table as a temporary view of its name, for SQL; returns the names."""
