@@ -457,7 +457,7 @@ def profile_warehouse(spark: SparkSession, folder: str, only: str | None = None,
     if profile is None:
         return spark.createDataFrame([], profiling_schema(spark))
     if only is None:
-        profiling.save_profile_run(profile, history or f"{fresh_folder(spark, 'profile-history')}")
+        return profiling.save_profile_run(profile, history or f"{fresh_folder(spark, 'profile-history')}")
     return profile
 
 

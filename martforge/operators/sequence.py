@@ -6,8 +6,11 @@ summed inside each partition, and shifted by the counts and sums of all
 earlier partitions. Those per-partition totals are one row per partition, so
 they are small by construction and broadcast safely.
 
-The ordering must be total (end it with a unique key) when the numbering has
-to be reproducible; ties otherwise land in any order.
+Rows tying on the ordering are told apart by a row identity taken before the
+shuffle (partition and position of the input, stable for a deterministic
+input), so a value shared by a large share of all rows is still split across
+range partitions instead of landing in one task. End the ordering with a
+unique key when tied rows must be numbered in a particular order.
 """
 
 from __future__ import annotations
@@ -40,7 +43,17 @@ def global_sequence(
     ``total_col`` also attaches the sum over all rows.
     """
     n = num_partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+    order = [*order, F.asc("__tie")]
+    # Range bounds come from a random sample, so two evaluations of the same
+    # range partitioning can differ. The partitioned rows are therefore
+    # written once to the shared checkpoint folder, and both the per-row
+    # numbering and the per-partition totals read that same copy.
+    ranged = (
+        df.withColumn("__tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *order)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local = Window.partitionBy(_PID).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -70,4 +83,4 @@ def global_sequence(
         )
     if sum_of is not None and total_col is not None:
         out = out.withColumnRenamed("__s_total", total_col)
-    return out.drop(_PID, "__local_row", "__local_sum", "__n_before", "__s_before", "__s_total")
+    return out.drop(_PID, "__tie", "__local_row", "__local_sum", "__n_before", "__s_before", "__s_total")

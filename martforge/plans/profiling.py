@@ -15,6 +15,8 @@ per-column results are one row per column, so joining them is cheap.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from decimal import Decimal
 from functools import reduce
 
@@ -354,12 +356,23 @@ def profile_warehouse(
     if summary_only:
         return summary, None
     names = [only] if only is not None else sorted(tables)
-    parts = [profile_table(tables[name]).select(F.lit(name).alias("table_name"), *PROFILE_COLUMNS) for name in names]
+
+    def one(name: str) -> DataFrame:
+        return profile_table(tables[name]).select(F.lit(name).alias("table_name"), *PROFILE_COLUMNS)
+
+    # Each table's typed pass is its own small job; run them side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        parts = list(pool.map(one, names))
     return summary, reduce(DataFrame.unionByName, parts)
 
 
 def save_profile_run(profile: DataFrame, path: str) -> DataFrame:
-    """Append a profile with the run's timestamp to the Parquet table at ``path``; returns what was appended."""
-    stamped = profile.withColumn("run_ts", F.localtimestamp())
-    stamped.write.mode("append").parquet(path)
-    return stamped
+    """Append a profile stamped with this run's time to the Parquet table at ``path``.
+
+    Returns the appended rows read back (without the stamp), so the profile is
+    computed once.
+    """
+    run_ts = datetime.now().replace(microsecond=0)
+    profile.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")).write.mode("append").parquet(path)
+    saved = profile.sparkSession.read.parquet(path)
+    return saved.where(F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz")).drop("run_ts")

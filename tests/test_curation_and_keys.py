@@ -122,3 +122,16 @@ def test_pareto_ranks_are_contiguous(spark, sf001):
     out = reports.product_revenue_pareto(marts.sales_lines(load_tables(spark, sf001))).orderBy("Rank").collect()
     assert [r["Rank"] for r in out] == list(range(1, len(out) + 1))
     assert float(out[-1]["CumSharePct"]) == 100.0
+
+
+def test_global_sequence_splits_a_hot_value(spark):
+    # A third of the rows share one ordering value; they must not all land in one range partition.
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i:04d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, label string")
+    out = global_sequence(df, [F.asc("label")], index_col="pos", num_partitions=8)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert max(sizes) < 1000
+    got = sorted(r["pos"] for r in out.collect())
+    assert got == list(range(1, 3001))
+    hot = sorted(r["pos"] for r in out.where(F.col("label") == "hot").collect())
+    assert hot == list(range(1, 1001))
