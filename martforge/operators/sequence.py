@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.session import ensure_checkpoint_dir
+
 _PID = "__pid"
 
 
@@ -43,6 +45,7 @@ def global_sequence(
     ``total_col`` also attaches the sum over all rows.
     """
     n = num_partitions or _partitions(df)
+    ensure_checkpoint_dir(df.sparkSession)
     order = [*order, F.asc("__tie")]
     # Range bounds come from a random sample, so two evaluations of the same
     # range partitioning can differ. The partitioned rows are therefore

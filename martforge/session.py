@@ -23,3 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/martforge/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make reliable checkpoints go to the shared folder named by ``spark.checkpoint.dir``; returns it."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_folder(spark)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
