@@ -450,3 +450,59 @@ def mart_row_counts(product_enriched: DataFrame, store_enriched: DataFrame, cust
             "DimCustomerEnriched": customer_enriched,
         }
     )
+
+
+# ------------------------------------------------------- single dimension joins
+# Each adds one dimension's mart attributes to sales lines with a left lookup
+# whose side is broadcast only after its size is measured.
+
+
+def join_date(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Calendar and fiscal attributes by date key; quarters read from their labels."""
+    joined = lookup(sales, _date_side(dim_date), [("DateKey", "__date")])
+    return joined.withColumn("CalendarQuarter", quarter_from_label("CalendarQuarterLabel")).withColumn(
+        "FiscalQuarter", quarter_from_label("FiscalQuarterLabel")
+    )
+
+
+def join_channel(sales: DataFrame, dim_channel: DataFrame) -> DataFrame:
+    """ChannelName by channel key; a miss or a NULL name becomes 'Online'."""
+    side = dim_channel.select(F.col("ChannelKey").alias("__channel"), F.col("ChannelName").alias("__channel_name"))
+    joined = lookup(sales, side, [("ChannelKey", "__channel")])
+    return joined.withColumn(
+        "ChannelName", F.coalesce(F.col("__channel_name"), F.lit(FALLBACK_CHANNEL_NAME))
+    ).drop("__channel_name")
+
+
+def join_store_geography(sales: DataFrame, dim_store: DataFrame, dim_geography: DataFrame) -> DataFrame:
+    """Store attributes and the store's geography (two hops, flattened first)."""
+    return lookup(sales, dim_store_enriched(dim_store, dim_geography).drop("StoreCloseDate"), "StoreKey")
+
+
+def join_product_hierarchy(sales: DataFrame, dim_product: DataFrame, dim_product_subcategory: DataFrame,
+                           dim_product_category: DataFrame) -> DataFrame:
+    """Product attributes with subcategory and category names (three hops, flattened first)."""
+    side = dim_product_enriched(dim_product, dim_product_subcategory, dim_product_category).select(
+        "ProductKey", "ProductName", "BrandName", "ColorName", "ClassName", "StyleName",
+        "ProductStatus", "ProductCategoryName", "ProductSubcategoryName",
+    )
+    return lookup(sales, side, "ProductKey")
+
+
+def join_customer_geography(sales: DataFrame, dim_customer: DataFrame, dim_geography: DataFrame) -> DataFrame:
+    """Customer attributes and the customer's geography; lines without a customer get NULLs."""
+    side = dim_customer_enriched(dim_customer, dim_geography).drop(
+        "MaritalStatus", "NumberChildrenAtHome", "HouseOwnerFlag"
+    )
+    return lookup(sales, side, "CustomerKey")
+
+
+def join_promotion(sales: DataFrame, dim_promotion: DataFrame) -> DataFrame:
+    """Promotion name, type, category and percent; validity dates are not applied."""
+    side = dim_promotion.select("PromotionKey", "PromotionName", "PromotionType", "PromotionCategory", "DiscountPercent")
+    return lookup(sales, side, "PromotionKey")
+
+
+def join_currency(sales: DataFrame, dim_currency: DataFrame) -> DataFrame:
+    """Currency name; amounts are not converted."""
+    return lookup(sales, dim_currency.select("CurrencyKey", "CurrencyName"), "CurrencyKey")

@@ -100,3 +100,15 @@ class Warehouse:
         for name in names:
             self.read(name).createOrReplaceTempView(name)
         return names
+
+    def query(self, name_or_sql: str) -> DataFrame:
+        """A stored table by name, or the result of read-only SQL over all stored tables (as views)."""
+        if self.exists(name_or_sql):
+            return self.read(name_or_sql)
+        self.register_views()
+        return self.spark.sql(name_or_sql)
+
+
+def table_replace(warehouse: Warehouse, name: str, df: DataFrame) -> int:
+    """Create or wholly replace stored table ``name`` with ``df``; idempotent for the same input. Returns rows."""
+    return warehouse.write(name, df)

@@ -164,3 +164,30 @@ def test_reports_agree_across_groupings(spark, sf001):
     exact = lines.agg(F.sum("SalesAmount")).first()[0]
     for total in (by_year, by_channel, by_category):
         assert abs(total - exact) < D("0.01") * 100
+
+
+def test_single_joins_match_mart_attributes(spark, sf0001):
+    from martforge.sources.tables import load_tables
+
+    t = load_tables(spark, sf0001)
+    lines = marts.merge_sales(t["fact_sales"], t["fact_online_sales"])
+    one = marts.join_currency(marts.join_promotion(marts.join_channel(marts.join_date(lines, t["dim_date"]),
+                                                                      t["dim_channel"]), t["dim_promotion"]),
+                              t["dim_currency"])
+    one = marts.join_product_hierarchy(
+        marts.join_store_geography(one, t["dim_store"], t["dim_geography"]),
+        t["dim_product"], t["dim_product_subcategory"], t["dim_product_category"],
+    )
+    cols = ["SaleSource", "SaleKey", "CalendarYear", "FiscalQuarter", "ChannelName", "StoreCountry",
+            "ProductCategoryName", "PromotionName", "CurrencyName", "SalesAmount"]
+    mart = marts.all_sales(t).select(*cols)
+    assert one.select(*cols).exceptAll(mart).count() == 0 and mart.exceptAll(one.select(*cols)).count() == 0
+
+
+def test_warehouse_query(spark, scratch):
+    from martforge.sources.warehouse import Warehouse, table_replace
+
+    wh = Warehouse(spark, scratch + "/wh")
+    assert table_replace(wh, "t", spark.range(4)) == 4
+    assert wh.query("t").count() == 4
+    assert wh.query("SELECT sum(id) AS s FROM t").first()["s"] == 6
