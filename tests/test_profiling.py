@@ -148,3 +148,25 @@ def test_summary_share_and_warehouse_profile(spark, sf0001):
     summary_df, profile = profiling.profile_warehouse(tables, only="dim_channel")
     assert summary_df.count() == 12
     assert {r["table_name"] for r in profile.collect()} == {"dim_channel"}
+
+
+def test_hll_sketch_exact_when_small_and_close_when_large(spark):
+    from pyspark.sql import functions as F
+
+    from martforge.plans import reports
+
+    # Made-up online lines: month i has i distinct customers, each buying twice.
+    rows = []
+    for month in range(1, 61):
+        for c in range(month * (1 if month < 40 else 50)):
+            rows += [(2020 + month // 12, month % 12 + 1, c * 7919 + month), (2020 + month // 12, month % 12 + 1, c * 7919 + month)]
+    df = spark.createDataFrame(rows, "CalendarYear int, CalendarMonth int, CustomerKey long")
+    got = {r["YearMonth"]: r for r in reports.approx_distinct_customers_by_month(df).collect()}
+    exact = {r[0]: r[1] for r in df.groupBy(F.format_string("%04d-%02d", "CalendarYear", "CalendarMonth"))
+             .agg(F.count_distinct("CustomerKey")).collect()}
+    for ym, n in exact.items():
+        est = got[ym]["ApproxCustomers"]
+        if n < 20:
+            assert est == n, (ym, n, est)
+        else:
+            assert abs(est - n) <= 0.05 * n, (ym, n, est)
