@@ -15,7 +15,7 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str]) -> D
 
     Keyed rows keep their key. With no existing key the first new key is 1.
     Numbering runs on range partitions of the unkeyed rows (no single-task
-    window); only the current maximum key, one number, reaches the driver.
+    window); only the current maximum key, one number, reaches the Spark driver.
     """
     key_type = df.schema[key].dataType
     current = df.agg(F.max(key).alias("m")).first()["m"]

@@ -76,7 +76,7 @@ def _typed_stats(df: DataFrame) -> DataFrame:
     Returns one row per column: position, column_name, rows, nulls, num_min,
     num_avg, num_max (doubles) and date_min, date_max (text). The pass is a
     single global aggregate; its one result row (a fixed number of values per
-    column) is reshaped on the driver, which keeps the generated code small
+    column) is reshaped on the Spark driver, which keeps the generated code small
     however wide the table is. Means are exact: decimal and integer sums are
     exact, divided once by the count.
     """
@@ -324,7 +324,7 @@ def approx_column_overview(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     Distinct counts come from mergeable HLL sketches with 2^lg_config_k
     buckets (about 0.8% standard error at 14). One pass over the table and no
     shuffle of values: every task keeps one compact sketch per column, and the
-    single result row is reshaped on the driver.
+    single result row is reshaped on the Spark driver.
     """
     spark = df.sparkSession
     fields = df.schema.fields

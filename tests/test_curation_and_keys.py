@@ -90,13 +90,13 @@ def test_surrogate_keys(spark):
 
 def test_surrogate_keys_on_customers(spark, sf001):
     customers = load_tables(spark, sf001)["dim_customer"].select("CustomerKey", "CustomerLabel")
-    standin = customers.withColumn(
+    keyless = customers.withColumn(
         "CustomerKey", F.when(F.col("CustomerLabel").endswith("7"), None).otherwise(F.col("CustomerKey"))
     )
-    current = standin.agg(F.max("CustomerKey")).first()[0]
-    out = assign_surrogate_keys(standin, "CustomerKey", ["CustomerLabel"])
-    assert out.count() == standin.count()
-    new = out.join(standin.where(F.col("CustomerKey").isNull()).select("CustomerLabel").distinct(), "CustomerLabel")
+    current = keyless.agg(F.max("CustomerKey")).first()[0]
+    out = assign_surrogate_keys(keyless, "CustomerKey", ["CustomerLabel"])
+    assert out.count() == keyless.count()
+    new = out.join(keyless.where(F.col("CustomerKey").isNull()).select("CustomerLabel").distinct(), "CustomerLabel")
     keys = sorted(r[0] for r in new.select("CustomerKey").collect())
     assert keys == list(range(current + 1, current + 1 + len(keys)))
     ordered = [r["CustomerLabel"] for r in new.orderBy("CustomerKey").collect()]
