@@ -135,3 +135,31 @@ def lookup(
     if broadcast:
         renamed = F.broadcast(renamed)
     return probe.join(renamed, [p for p, _ in pairs], "left")
+
+
+def hot_keys(probe: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Keys holding at least ``share`` of the probe rows, estimated from a ``fraction`` sample.
+
+    The sample only picks which keys get special handling; no row is dropped.
+    At most 1/share keys qualify, so the result is small enough to broadcast.
+    """
+    sampled = probe.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    total = sampled.count()
+    per_key = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return per_key.where(F.col("__n") >= F.lit(max(1.0, total * share))).select(key)
+
+
+def skew_split_lookup(probe: DataFrame, side: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """Left lookup on ``key`` for a side too large to broadcast, safe when a few keys hold most rows.
+
+    Probe rows of hot keys (see :func:`hot_keys`) meet only those keys' side
+    rows, broadcast; all other rows take a shuffled join. A key with a third
+    of all rows thus never lands in a single shuffle task.
+    """
+    hot = F.broadcast(hot_keys(probe, key, share))
+    hot_probe = probe.join(hot, key, "left_semi")
+    cold_probe = probe.join(hot, key, "left_anti")
+    hot_side = side.join(hot, key, "left_semi")
+    joined_hot = hot_probe.join(F.broadcast(hot_side), key, "left")
+    joined_cold = cold_probe.join(side, key, "left")
+    return joined_hot.unionByName(joined_cold)

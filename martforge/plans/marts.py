@@ -30,7 +30,14 @@ from martforge.functions.expressions import (
     quarter_from_label,
     zero_if_null,
 )
-from martforge.operators.lookups import DEFAULT_BROADCAST_BYTES, fits_broadcast, lookup, plan_lookups, side_stats
+from martforge.operators.lookups import (
+    DEFAULT_BROADCAST_BYTES,
+    fits_broadcast,
+    lookup,
+    plan_lookups,
+    side_stats,
+    skew_split_lookup,
+)
 from martforge.operators.relational import append_unknown_member, labelled_counts
 
 # Columns of the conformed sales set, in order, with their types.
@@ -359,7 +366,11 @@ def sales_lines(
     if ONLINE_SOURCE in sources:
         online = conform_online_sales(tables["fact_online_sales"])
         if "customer" in sides:
-            online = lookup(online, sides["customer"], "CustomerKey", broadcast=broadcast["customer"])
+            if broadcast["customer"]:
+                online = lookup(online, sides["customer"], "CustomerKey", broadcast=True)
+            else:
+                # Too large to broadcast: hot customers go through a broadcast of their own rows.
+                online = skew_split_lookup(online, sides["customer"], "CustomerKey")
         branches.append(online)
     if not branches:
         raise ValueError("no sales source selected")

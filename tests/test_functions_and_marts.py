@@ -191,3 +191,28 @@ def test_warehouse_query(spark, scratch):
     assert table_replace(wh, "t", spark.range(4)) == 4
     assert wh.query("t").count() == 4
     assert wh.query("SELECT sum(id) AS s FROM t").first()["s"] == 6
+
+
+def test_mart_without_broadcasts_equals_broadcast_mart(spark, sf001):
+    from martforge.sources.tables import load_tables
+
+    t = load_tables(spark, sf001)
+    small = marts.all_sales(t, max_broadcast_bytes=0)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    big = marts.all_sales(t)
+    assert small.count() == big.count()
+    assert small.exceptAll(big).count() == 0 and big.exceptAll(small).count() == 0
+
+
+def test_skew_split_lookup_keeps_every_row(spark):
+    from martforge.operators.lookups import hot_keys, skew_split_lookup
+
+    # Made-up lines: key 1 holds a third of all rows, key 7 is missing from the side, NULL keys never match.
+    lines = spark.createDataFrame([(1 if i % 3 == 0 else (7 if i % 50 == 1 else i % 40), i) for i in range(3000)]
+                                  + [(None, -1)], "k long, line long")
+    side = spark.createDataFrame([(k, f"name{k}") for k in range(0, 40) if k != 7] + [(1, "again")], "k long, name string")
+    assert [r["k"] for r in hot_keys(lines, "k", share=0.1, fraction=0.5).collect()] == [1]
+    got = skew_split_lookup(lines, side, "k", share=0.1)
+    expected = lines.join(side, "k", "left")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
