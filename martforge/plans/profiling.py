@@ -357,13 +357,20 @@ def profile_warehouse(
         return summary, None
     names = [only] if only is not None else sorted(tables)
 
-    def one(name: str) -> DataFrame:
-        return profile_table(tables[name]).select(F.lit(name).alias("table_name"), *PROFILE_COLUMNS)
+    def one(name: str) -> list:
+        return profile_table(tables[name]).select(F.lit(name).alias("table_name"), *PROFILE_COLUMNS).collect()
 
-    # Each table's typed pass is its own small job; run them side by side.
+    # Each table is profiled by its own jobs, side by side. A profile has one
+    # row per column, so the collected result is bounded by the schemas, not the data.
     with ThreadPoolExecutor(max_workers=8) as pool:
-        parts = list(pool.map(one, names))
-    return summary, reduce(DataFrame.unionByName, parts)
+        rows = [r for part in pool.map(one, names) for r in part]
+    schema = (
+        "table_name string, column_name string, nulls bigint, null_pct double, distinct_values bigint, "
+        "kind string, min_value double, avg_value double, max_value double, date_min string, date_max string, "
+        f"top_values {TOP_VALUE_TYPE}"
+    )
+    spark = next(iter(tables.values())).sparkSession
+    return summary, spark.createDataFrame(rows, schema)
 
 
 def save_profile_run(profile: DataFrame, path: str) -> DataFrame:
