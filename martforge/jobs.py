@@ -455,18 +455,7 @@ def profile_warehouse(spark: SparkSession, folder: str, only: str | None = None,
     """Profile rows of all twelve tables (or one); a full run is appended to ``history`` with its timestamp."""
     summary, profile = profiling.profile_warehouse(load_tables(spark, folder), only, summary_only)
     if profile is None:
-        return spark.createDataFrame([], profiling_schema(spark))
+        return spark.createDataFrame([], profiling.WAREHOUSE_PROFILE_SCHEMA)
     if only is None:
         return profiling.save_profile_run(profile, history or f"{fresh_folder(spark, 'profile-history')}")
     return profile
-
-
-def profiling_schema(spark: SparkSession):
-    """Schema of a warehouse profile row."""
-    from pyspark.sql import types as T
-
-    return T.StructType.fromDDL(
-        "table_name string, column_name string, nulls bigint, null_pct double, distinct_values bigint, kind string, "
-        "min_value double, avg_value double, max_value double, date_min string, date_max string, "
-        f"top_values {profiling.TOP_VALUE_TYPE}"
-    )

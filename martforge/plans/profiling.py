@@ -236,6 +236,13 @@ def top_values(df: DataFrame, n: int = TOP_VALUES, limit: int = CATEGORICAL_LIMI
     return _top_values_long(df, _value_counts_with_nulls(df, open_cols), n, limit).drop("rank")
 
 
+# Schema of one warehouse profile row: the table, then the columns of a table profile.
+WAREHOUSE_PROFILE_SCHEMA = (
+    "table_name string, column_name string, nulls bigint, null_pct double, distinct_values bigint, "
+    "kind string, min_value double, avg_value double, max_value double, date_min string, date_max string, "
+    f"top_values {TOP_VALUE_TYPE}"
+)
+
 PROFILE_COLUMNS = (
     "column_name", "nulls", "null_pct", "distinct_values", "kind", "min_value", "avg_value", "max_value",
     "date_min", "date_max", "top_values",
@@ -364,13 +371,8 @@ def profile_warehouse(
     # row per column, so the collected result is bounded by the schemas, not the data.
     with ThreadPoolExecutor(max_workers=8) as pool:
         rows = [r for part in pool.map(one, names) for r in part]
-    schema = (
-        "table_name string, column_name string, nulls bigint, null_pct double, distinct_values bigint, "
-        "kind string, min_value double, avg_value double, max_value double, date_min string, date_max string, "
-        f"top_values {TOP_VALUE_TYPE}"
-    )
     spark = next(iter(tables.values())).sparkSession
-    return summary, spark.createDataFrame(rows, schema)
+    return summary, spark.createDataFrame(rows, WAREHOUSE_PROFILE_SCHEMA)
 
 
 def save_profile_run(profile: DataFrame, path: str) -> DataFrame:
