@@ -216,3 +216,22 @@ def test_skew_split_lookup_keeps_every_row(spark):
     got = skew_split_lookup(lines, side, "k", share=0.1)
     expected = lines.join(side, "k", "left")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_report_scans_read_only_needed_columns(spark, sf001):
+    import re
+
+    from martforge import jobs
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = jobs.revenue_by_year(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    schemas = re.findall(r"ReadSchema: struct<([^>\n]*)>", plan)
+    fact_schemas = [s for s in schemas if "SalesAmount" in s]
+    assert len(fact_schemas) == 2
+    for s in fact_schemas:
+        cols = set(re.findall(r"(\w+):", s))
+        assert cols <= {"DateKey", "SalesAmount", "TotalCost", "SalesQuantity", "ReturnAmount", "channelKey"}
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
