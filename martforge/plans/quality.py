@@ -20,7 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.lookups import lookup
+from martforge.operators.lookups import lookup, plan_lookups
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -239,15 +239,22 @@ SOURCE_FOREIGN_KEYS: tuple[ForeignKey, ...] = (
 )
 
 
-def orphan_count(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One row with the number of child rows whose non-NULL key matches no parent key."""
+def _parent_keys(parent: DataFrame, parent_column: str) -> DataFrame:
+    return parent.select(F.col(parent_column).alias("__key")).distinct().withColumn("__present", F.lit(True))
+
+
+def orphan_count(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str,
+                 broadcast: bool | None = None) -> DataFrame:
+    """One row with the number of child rows whose non-NULL key matches no parent key.
+
+    ``broadcast`` is a decision already taken for the parent keys (measured here when None).
+    """
     keys = (
         child.where(F.col(child_column).isNotNull())
         .groupBy(F.col(child_column).alias("__key"))
         .agg(F.count(F.lit(1)).alias("__rows"))
     )
-    parents = parent.select(F.col(parent_column).alias("__key")).distinct().withColumn("__present", F.lit(True))
-    matched = lookup(keys, parents, "__key")
+    matched = lookup(keys, _parent_keys(parent, parent_column), "__key", broadcast=broadcast)
     return matched.agg(
         F.coalesce(F.sum(F.when(F.col("__present").isNull(), F.col("__rows"))), F.lit(0)).cast("bigint").alias("orphans")
     )
@@ -255,9 +262,16 @@ def orphan_count(child: DataFrame, child_column: str, parent: DataFrame, parent_
 
 def check_foreign_keys(tables: Mapping[str, DataFrame],
                        references: Sequence[ForeignKey] = SOURCE_FOREIGN_KEYS) -> DataFrame:
-    """(child_table, child_column, parent_table, orphans), one row per declared reference."""
+    """(child_table, child_column, parent_table, orphans), one row per declared reference.
+
+    The parent key sets are measured together in one job before any check runs.
+    """
+    parents = {f"{r.parent_table}.{r.parent_column}": _parent_keys(tables[r.parent_table], r.parent_column)
+               for r in references}
+    fits = plan_lookups(parents)
     parts = [
-        orphan_count(tables[r.child_table], r.child_column, tables[r.parent_table], r.parent_column).select(
+        orphan_count(tables[r.child_table], r.child_column, tables[r.parent_table], r.parent_column,
+                     fits[f"{r.parent_table}.{r.parent_column}"]).select(
             F.lit(r.child_table).alias("child_table"), F.lit(r.child_column).alias("child_column"),
             F.lit(r.parent_table).alias("parent_table"), "orphans",
         )
