@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.llm.corpus import BLANK, stored
+from martforge.llm.corpus import WORD, stored
 
 
 def apportion(parties: DataFrame, votes: str, seats: Column, within: list[str]) -> DataFrame:
@@ -98,7 +98,7 @@ def mix_sources(
     lower doc_id, then the smaller size, so that reruns agree.
     """
     raw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max_shards)).cast("int")
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("bigint")
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD + "+")), F.lit(0)).cast("bigint")
     sized = stored(docs.select("doc_id", "source", size.alias("size"), raw.alias("slot")))
 
     slots = sized.groupBy("source", "slot").agg(F.sum("size").alias("size"))
@@ -146,8 +146,19 @@ def mix_sources(
     )
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """A text up to and with its ``n``-th word; the whole text if it has no more words than that."""
-    # The blanks that follow a word, as one mark each, find the place where the n-th word ends.
-    one = F.regexp_replace(F.ltrim(F.regexp_replace(text, BLANK, " ")), " ++", " ")
-    return F.substring_index(one, " ", n)
+def mixed_texts(docs: DataFrame, **options: object) -> DataFrame:
+    """The documents of the mix: a row for each time that one is taken, with all columns of ``docs``.
+
+    Takes the ``options`` of ``mix_sources``. The last time may take a part of
+    the document, its text up to the last word taken. ``doc_id`` must be unique.
+    """
+    taken = mix_sources(docs, **options).where("taken > 0")
+    taken = taken.select("doc_id", F.col("size").alias("__size"), F.col("taken").alias("__taken"))
+    rows = docs.join(taken, "doc_id").withColumn(
+        "__time", F.explode(F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int")))
+    )
+    words = F.least("__size", F.col("__taken") - (F.col("__time") - 1) * F.col("__size"))
+    # Cut where words end, so that every piece is a word with the blanks before it.
+    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    part = F.array_join(F.slice(pieces, 1, words.cast("int")), "")
+    return rows.withColumn("text", F.when(words < F.col("__size"), part).otherwise(F.col("text"))).select(docs.columns)
