@@ -25,7 +25,7 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 #: Words whose tokens a task remembers.
-KNOWN = 600_000
+KNOWN = 400_000
 #: Texts whose new words are checked together.
 TOGETHER = 128
 #: Blocks on which all versions of Unicode agree, and Python with the tokenizers library.
@@ -179,6 +179,12 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + k) for k, b in enumerate(others)}
 
 
+@cache
+def _coder(definition: str) -> WordBpe:
+    """One for each worker, whose tasks share the words it knows."""
+    return WordBpe(definition)
+
+
 def read_vocabulary(spark: SparkSession, path: str) -> str:
     """The text of a vocabulary file, read on the driver: from a local path, or by Spark from any other store."""
     if "://" not in path:
@@ -199,7 +205,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = WordBpe(sent.value)
+        coder = _coder(sent.value)
         for batch in texts:
             ends, out = [0], []
             for tokens in coder.encode(text or "" for text in batch.to_pylist()):
@@ -216,8 +222,11 @@ def decode_tokens(tokens: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        name_of = WordBpe(sent.value).names.__getitem__
+        names = _coder(sent.value).names
+        name_of = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
         for batch in ids:
-            yield pa.array([None if own is None else " ".join(map(name_of, own)) for own in batch.to_pylist()], pa.string())
+            flat, ends = name_of[batch.values.to_numpy()], batch.offsets.to_numpy().tolist()
+            texts = (" ".join(flat[a:b].tolist()) for a, b in zip(ends, ends[1:]))
+            yield pa.array([text if known else None for text, known in zip(texts, batch.is_valid().to_pylist(), strict=True)], pa.string())
 
     return tokens.withColumn("decoded", decoded("ids"))
