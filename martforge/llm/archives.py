@@ -17,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 
 from martforge.llm.corpus import stored
 
+#: Records that a task passes on together.
+TOGETHER = 64
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Names of the fields in a record's line, by version.
 FIELDS = {
@@ -146,8 +149,9 @@ def convert_arc(spark: SparkSession, arc: str, warc: str, key_header: str | None
         for batch in batches:
             for path, content, revisits in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
                 refers = {r["offset"]: (r["id"], r["url"]) for r in revisits or []}
-                for offset, fields, block in arc_records(content.as_py()):
-                    yield pa.record_batch([pa.array([warc_record(path, offset, fields, block, refers.get(offset))])], ["value"])
+                records = (warc_record(path, at, *rest, refers.get(at)) for at, *rest in arc_records(content.as_py()))
+                while some := list(islice(records, TOGETHER)):
+                    yield pa.record_batch([pa.array(some, pa.binary())], ["value"])
 
     records = files.join(again, "path", "left").mapInArrow(convert, "value binary")
     write_records(records, warc, "\r\n\r\n")
@@ -186,21 +190,26 @@ def read_warc(spark: SparkSession, folder: str, headers: tuple[str, ...] = ()) -
     wanted = [f"h{i}" for i in range(len(headers))]
     kinds = [*[pa.string()] * 5, pa.int64(), pa.string(), pa.binary(), *[pa.string()] * len(headers)]
 
+    def row(record: tuple[dict[str, str], bytes]) -> list:
+        header, block = record
+        http, _, body = http_parts(block)
+        revisit = header["warc-type"] == "revisit"
+        return [
+            *(header.get(f"warc-{name}") for name in ("record-id", "type", "target-uri", "date")),
+            header.get("warc-payload-digest", "").removeprefix("sha256:"),
+            int(http.get("content-length", 0)) if revisit else len(body),
+            header.get("warc-refers-to"),
+            None if revisit else body,
+            *(http.get(name.lower()) for name in headers),
+        ]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                for header, block in warc_records(content.as_py()):
-                    http, _, body = http_parts(block)
-                    revisit = header["warc-type"] == "revisit"
-                    row = [
-                        *(header.get(f"warc-{name}") for name in ("record-id", "type", "target-uri", "date")),
-                        header.get("warc-payload-digest", "").removeprefix("sha256:"),
-                        int(http.get("content-length", 0)) if revisit else len(body),
-                        header.get("warc-refers-to"),
-                        None if revisit else body,
-                        *(http.get(name.lower()) for name in headers),
-                    ]
-                    yield pa.record_batch([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], names + wanted)
+                rows = map(row, warc_records(content.as_py()))
+                while some := list(islice(rows, TOGETHER)):
+                    columns = zip(zip(*some, strict=True), kinds, strict=True)
+                    yield pa.record_batch([pa.array(column, kind) for column, kind in columns], names + wanted)
 
     schema = "record_id string, record_type string, url string, date string, payload_digest string, payload_bytes bigint, refers_to string, payload binary"
     files = spark.read.format("binaryFile").load(folder).select("content")
