@@ -9,15 +9,19 @@ argument.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.plans import contracts, curation, marts, profiling, quality, refresh, reports
-from martforge.session import fresh_folder
+from martforge.plans import contracts, curation, marts, operations, profiling, quality, refresh, reports
+from martforge.session import fresh_folder, lasting_folder
 from martforge.sources import export
-from martforge.sources.tables import load_tables
+from martforge.sources.tables import load_tables, read_table
 from martforge.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # ------------------------------------------------------------------ marts
 
 
@@ -32,27 +36,34 @@ def all_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     return marts.all_sales(load_tables(spark, folder))
 
 
+def _stored(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
+    """``df`` as the warehouse table ``name``, wholly replacing an earlier one."""
+    warehouse = _warehouse(spark, folder, None, "warehouse")
+    warehouse.write(name, df)
+    return warehouse.read(name)
+
+
 def dim_channel_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Channel lookup with the 'Unspecified' member."""
-    return marts.dim_channel_enriched(load_tables(spark, folder)["dim_channel"])
+    """Channel lookup with the 'Unspecified' member, stored as a table."""
+    return _stored(spark, folder, "dim_channel_enriched", marts.dim_channel_enriched(load_tables(spark, folder)["dim_channel"]))
 
 
 def dim_product_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Products with their flattened hierarchy."""
+    """Products with their flattened hierarchy, stored as a table."""
     t = load_tables(spark, folder)
-    return marts.dim_product_enriched(t["dim_product"], t["dim_product_subcategory"], t["dim_product_category"])
+    return _stored(spark, folder, "dim_product_enriched", marts.dim_product_enriched(t["dim_product"], t["dim_product_subcategory"], t["dim_product_category"]))
 
 
 def dim_store_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores with their geography."""
+    """Stores with their geography, stored as a table."""
     t = load_tables(spark, folder)
-    return marts.dim_store_enriched(t["dim_store"], t["dim_geography"])
+    return _stored(spark, folder, "dim_store_enriched", marts.dim_store_enriched(t["dim_store"], t["dim_geography"]))
 
 
 def dim_customer_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers with full name and geography."""
+    """Customers with full name and geography, stored as a table."""
     t = load_tables(spark, folder)
-    return marts.dim_customer_enriched(t["dim_customer"], t["dim_geography"])
+    return _stored(spark, folder, "dim_customer_enriched", marts.dim_customer_enriched(t["dim_customer"], t["dim_geography"]))
 
 
 def mart_source_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,8 +260,10 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> Data
 
 
 def table_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Row and column counts of every warehouse table."""
-    return profiling.table_summary(load_tables(spark, folder))
+    """Row and column counts of every warehouse table; the log has the total of all rows."""
+    summary = profiling.table_summary(load_tables(spark, folder))
+    log.info("%d rows in all tables of %s", summary.agg(F.sum("rows")).head()[0] or 0, folder)
+    return summary
 
 
 def table_row_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,27 +364,28 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- curation
 
 
-def _warehouse(spark: SparkSession, root: str | None, label: str) -> Warehouse:
-    return Warehouse(spark, root or fresh_folder(spark, label))
+def _warehouse(spark: SparkSession, folder: str, root: str | None, label: str) -> Warehouse:
+    """The warehouse at ``root``, or else the one that all runs over the tables in ``folder`` share."""
+    return Warehouse(spark, root or lasting_folder(spark, label, folder))
 
 
 def online_sales_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Curated online sales: the latest version of every sales line, merged into a stored table."""
     fact = load_tables(spark, folder)["fact_online_sales"]
-    return curation.upsert_latest(_warehouse(spark, root, "curated"), "online_sales", fact, "OnlineSalesKey")
+    return curation.upsert_latest(_warehouse(spark, folder, root, "curated"), "online_sales", fact, "OnlineSalesKey")
 
 
 def store_sales_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Curated store sales: the latest version of every sales line, merged into a stored table."""
     fact = load_tables(spark, folder)["fact_sales"]
-    return curation.upsert_latest(_warehouse(spark, root, "curated"), "store_sales", fact, "SalesKey")
+    return curation.upsert_latest(_warehouse(spark, folder, root, "curated"), "store_sales", fact, "SalesKey")
 
 
 def customer_latest_version(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The customer extract cleaned to its current row per key, stored as dim_customer_current."""
     dim = load_tables(spark, folder)["dim_customer"]
     return curation.curate_latest(
-        _warehouse(spark, root, "curated"), "dim_customer_current", dim, "CustomerKey", curation.DIMENSION_VERSION_ORDER
+        _warehouse(spark, folder, root, "curated"), "dim_customer_current", dim, "CustomerKey", curation.DIMENSION_VERSION_ORDER
     )
 
 
@@ -379,7 +393,7 @@ def store_latest_version(spark: SparkSession, folder: str, root: str | None = No
     """The store extract cleaned to its current row per key, stored as dim_store_current."""
     dim = load_tables(spark, folder)["dim_store"]
     return curation.curate_latest(
-        _warehouse(spark, root, "curated"), "dim_store_current", dim, "StoreKey", curation.DIMENSION_VERSION_ORDER
+        _warehouse(spark, folder, root, "curated"), "dim_store_current", dim, "StoreKey", curation.DIMENSION_VERSION_ORDER
     )
 
 
@@ -416,7 +430,7 @@ def sale_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_if_empty(spark: SparkSession, folder: str, root: str | None = None, force: bool = False) -> DataFrame:
     """Store the merged sales as all_sales_merged unless it is already stored and non-empty."""
     t = load_tables(spark, folder)
-    warehouse = _warehouse(spark, root, "warehouse")
+    warehouse = _warehouse(spark, folder, root, "warehouse")
     return refresh.build_if_empty(
         warehouse, "all_sales_merged", lambda: marts.merge_sales(t["fact_sales"], t["fact_online_sales"]), force
     )
@@ -447,7 +461,7 @@ def export_bundle(spark: SparkSession, folder: str, out_dir: str | None = None,
 
 def mart_build_and_test(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build and store the five marts, then run the 43 declared data tests."""
-    return refresh.mart_build_and_test(_warehouse(spark, root, "warehouse"), load_tables(spark, folder))
+    return refresh.mart_build_and_test(_warehouse(spark, folder, root, "warehouse"), load_tables(spark, folder))
 
 
 def profile_warehouse(spark: SparkSession, folder: str, only: str | None = None, summary_only: bool = False,
@@ -457,5 +471,51 @@ def profile_warehouse(spark: SparkSession, folder: str, only: str | None = None,
     if profile is None:
         return spark.createDataFrame([], profiling.WAREHOUSE_PROFILE_SCHEMA)
     if only is None:
-        return profiling.save_profile_run(profile, history or f"{fresh_folder(spark, 'profile-history')}")
+        return profiling.save_profile_run(profile, history or lasting_folder(spark, "profile-history", folder))
     return profile
+
+
+# ------------------------------------------- orders, stores, stock, currencies
+
+
+def basket_size_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Average size of the online orders of each month."""
+    t = load_tables(spark, folder)
+    return operations.basket_size_by_month(t["fact_online_sales"], t["dim_date"])
+
+
+def store_type_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, margin and productivity of selling area by type and status of store."""
+    return operations.store_type_performance(merge_sales(spark, folder), load_tables(spark, folder)["dim_store"])
+
+
+def exchange_rate_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue by currency, also in US dollars at each day's rate."""
+    t = load_tables(spark, folder)
+    rates = read_table(spark, folder, "fact_exchange_rate")
+    return operations.exchange_rate_revenue(merge_sales(spark, folder), rates, t["dim_date"], t["dim_currency"])
+
+
+def inventory_snapshot_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock at the end of each month by store and product category."""
+    t = load_tables(spark, folder)
+    products = marts.dim_product_enriched(t["dim_product"], t["dim_product_subcategory"], t["dim_product_category"])
+    return operations.inventory_snapshot_report(read_table(spark, folder, "fact_inventory"), t["dim_date"], products)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in the same online orders."""
+    return operations.products_bought_together(load_tables(spark, folder)["fact_online_sales"])
+
+
+COUNTRY_FLOWS = """
+SELECT CustomerCountry, StoreCountry, COUNT(*) AS Lines, CAST(SUM(NetSalesAmount) AS DECIMAL(38,4)) AS NetSales
+FROM all_sales WHERE SaleSource = 'Online' GROUP BY CustomerCountry, StoreCountry
+"""
+
+
+def warehouse_sql(spark: SparkSession, folder: str, query: str = COUNTRY_FLOWS) -> DataFrame:
+    """The answer to a SQL query over the stored sales mart, here online sales between countries."""
+    warehouse = _warehouse(spark, folder, None, "sql-warehouse")
+    warehouse.write("all_sales", marts.all_sales(load_tables(spark, folder)), partition_by=["CalendarYear"])
+    return warehouse.query(query)

@@ -188,11 +188,21 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def _exact_cast(c: Column, source: T.DataType, target: T.DataType) -> Column:
-    """``try_cast`` that also turns lossy text-to-decimal conversions into NULL."""
+    """``try_cast`` that gives NULL wherever a value would change."""
     cast = c.try_cast(target)
-    if isinstance(target, T.DecimalType) and isinstance(source, T.StringType):
-        wide = c.try_cast("decimal(38,18)")
-        return F.when(wide == cast, cast)
+    if isinstance(target, T.StringType):
+        return cast
+    if not isinstance(source, T.StringType):
+        return F.when(cast.try_cast(source) == c, cast)
+    if isinstance(target, T.DecimalType):
+        # Digits behind the point, without closing zeros; a number with an exponent is compared as a wide one.
+        digits = F.length(F.regexp_extract(c, r"[.]([0-9]*?)0*\s*$", 1))
+        exact = F.when(c.rlike("[eE]"), c.try_cast("decimal(38,18)") == cast).otherwise(digits <= target.scale)
+        return F.when(exact, cast)
+    if isinstance(target, T.DateType):
+        return F.when(c.rlike(r"^\s*[0-9]+-[0-9]{1,2}-[0-9]{1,2}\s*$"), cast)
+    if isinstance(target, (T.TimestampType, T.TimestampNTZType)):
+        return F.when(c.rlike(r"^\s*[0-9]+-[0-9]{1,2}-[0-9]{1,2}"), cast)
     return cast
 
 

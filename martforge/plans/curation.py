@@ -25,10 +25,12 @@ DIMENSION_VERSION_ORDER = ("UpdateDate", "LoadDate", "ETLLoadID")
 def latest_version(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row that is greatest in ``order`` (NULLs lowest); exact repeats collapse.
 
-    Rows tying on every ordering column keep one of them.
+    Rows tying on every ordering column are ordered by their other columns, so
+    the same rows give the same result however often and in whatever groups
+    they arrive.
     """
     others = [c for c in df.columns if c != key]
-    rank = F.struct(*[F.col(c) for c in order])
+    rank = F.struct(*[F.col(c) for c in [*order, *(c for c in others if c not in order)]])
     best = F.max_by(F.struct(*[F.col(c) for c in others]), rank).alias("__row")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)
 

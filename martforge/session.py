@@ -7,6 +7,7 @@ this module only reads that setting.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/martforge/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, label: str, source: str) -> str:
+    """The folder under the shared folder where jobs over the tables in ``source`` keep what later runs find again."""
+    return f"{shared_folder(spark)}/martforge/{label}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make reliable checkpoints go to the shared folder named by ``spark.checkpoint.dir``; returns it."""
     current = spark.sparkContext.getCheckpointDir()

@@ -16,6 +16,8 @@ from __future__ import annotations
 import time
 import uuid
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,15 +85,18 @@ class Warehouse:
         """Rows of the current version; 0 when the table is missing."""
         return self.read(name).count() if self.exists(name) else 0
 
-    def write(self, name: str, df: DataFrame) -> int:
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Store ``df`` as the new version of ``name``, wholly replacing what readers see; returns rows written.
 
         The rows are counted while they are written, without reading them back.
+        Readers that filter on a column of ``partition_by`` read only its folders.
         """
         version = f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.table_folder(name)}/{version}"
         written = Observation(f"write-{name}-{version}")
-        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+            folder, partitionBy=list(partition_by) or None
+        )
         return int(written.get["rows"])
 
     def register_views(self) -> list[str]:
@@ -106,7 +111,8 @@ class Warehouse:
         if self.exists(name_or_sql):
             return self.read(name_or_sql)
         self.register_views()
-        return self.spark.sql(name_or_sql)
+        # Only a query can stand inside another, so statements that change data don't parse.
+        return self.spark.sql(f"SELECT * FROM (\n{name_or_sql}\n)")
 
 
 def table_replace(warehouse: Warehouse, name: str, df: DataFrame) -> int:
