@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm import bpe, line_dedup, mixing, near_duplicates, quality
-from martforge.llm.corpus import new_folder
+from martforge.llm.corpus import new_folder, stored
 from martforge.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -33,9 +33,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    gone = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies; of rows that repeat both doc_id and text, one stays."""
+    groups = near_duplicates.near_duplicates(docs).groupBy("doc_id")
+    found = stored(groups.agg(F.bool_and("kept").alias("stays"), F.count("*").alias("rows")).where("not stays or rows > 1"))
+    found = found.where("doc_id is not null")
+    single = docs.join(found, "doc_id", "left_anti")
+    repeated = docs.join(found.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
