@@ -91,15 +91,15 @@ def mix_sources(
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
-    Returns (doc_id, source, size, source_size, target, taken), one row for
-    each row of ``docs``. ``size`` is the number of words of the text, 0 for
-    null. ``taken`` counts repeats and is at most ``repeats`` times the size.
-    A null source is a source of its own. Ties in the seeded order go to the
-    lower doc_id, then the smaller size, so that reruns agree.
+    Returns (doc_id, source, size, source_size, target, taken, text_hash), one
+    row for each row of ``docs``. ``size`` is the number of words of the text,
+    0 for null. ``taken`` counts repeats and is at most ``repeats`` times the
+    size. A null source is a source of its own. Ties in the seeded order go to
+    the lower doc_id, then the lower hash of the text, so that reruns agree.
     """
     raw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max_shards)).cast("int")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD + "+")), F.lit(0)).cast("bigint")
-    sized = stored(docs.select("doc_id", "source", size.alias("size"), raw.alias("slot")))
+    sized = stored(docs.select("doc_id", "source", size.alias("size"), raw.alias("slot"), F.xxhash64("text").alias("text_hash")))
 
     slots = sized.groupBy("source", "slot").agg(F.sum("size").alias("size"))
     sources = source_targets(
@@ -129,7 +129,7 @@ def mix_sources(
         quotas, F.col("of").eqNullSafe(F.col("quota_of")) & (slots["slot"] % F.col("shards") == quotas["party"])
     ).select("of", F.col("slot").alias("of_slot"), quotas["party"], "source_size", "target", "passes", "quota")
 
-    order = Window.partitionBy("of", "party").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+    order = Window.partitionBy("of", "party").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "text_hash")
     before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     part = F.greatest(F.lit(0), F.least("size", F.col("quota") * block_words - before))
     return (
@@ -142,6 +142,7 @@ def mix_sources(
             "source_size",
             "target",
             F.least(F.col("passes") * F.col("size") + F.col("part"), F.col("size") * repeats).cast("bigint").alias("taken"),
+            "text_hash",
         )
     )
 
@@ -150,11 +151,17 @@ def mixed_texts(docs: DataFrame, **options: object) -> DataFrame:
     """The documents of the mix: a row for each time that one is taken, with all columns of ``docs``.
 
     Takes the ``options`` of ``mix_sources``. The last time may take a part of
-    the document, its text up to the last word taken. ``doc_id`` must be unique.
+    the document, its text up to the last word taken. Rows that repeat both
+    doc_id and text share evenly what is taken of them, rounded down.
     """
-    taken = mix_sources(docs, **options).where("taken > 0")
-    taken = taken.select("doc_id", F.col("size").alias("__size"), F.col("taken").alias("__taken"))
-    rows = docs.join(taken, "doc_id").withColumn(
+    taken = (
+        mix_sources(docs, **options)
+        .groupBy(F.struct("doc_id", "source", "text_hash").alias("__key"))
+        .agg(F.first("size").alias("__size"), F.floor(F.sum("taken") / F.count("*")).alias("__taken"))
+        .where("__taken > 0")
+    )
+    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
+    rows = docs.join(taken, key == F.col("__key")).withColumn(
         "__time", F.explode(F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int")))
     )
     words = F.least("__size", F.col("__taken") - (F.col("__time") - 1) * F.col("__size"))

@@ -146,10 +146,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     single = able.select("doc_id", "digest", "bands").join(
         first.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"]
     )
+    # Different texts may share a doc_id, so both name a member.
+    text_id = F.xxhash64("digest").alias("text_id")
     members = stored(
-        single.dropDuplicates(["doc_id"]).select("doc_id", F.posexplode("bands").alias("band", "bucket"))
+        single.dropDuplicates(["doc_id", "digest"]).select(
+            "doc_id", text_id, F.posexplode("bands").alias("band", "bucket")
+        )
     )
-    who = F.xxhash64("doc_id").cast("decimal(38,0)")
+    who = F.xxhash64("doc_id", "text_id").cast("decimal(38,0)")
     buckets = (
         members.groupBy("band", "bucket")
         .agg(F.count("*").alias("n"), F.sum(who).alias("who"))
@@ -158,16 +162,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .agg(F.min_by(F.struct("band", "bucket"), "band").alias("at"))
         .select("at.*", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
-    block = F.pmod(F.xxhash64("bucket", "doc_id"), F.col("blocks")).cast("int")
+    block = F.pmod(F.xxhash64("bucket", "doc_id", "text_id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     units = (
         members.join(buckets, ["band", "bucket"])
-        .select("doc_id", "band", "bucket", block.alias("block"), other.alias("other"))
-        .select("doc_id", "band", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("doc_id", "text_id", "band", "bucket", block.alias("block"), other.alias("other"))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .drop("block", "other")
     )
-    sets = able.select("doc_id", "shingles").dropDuplicates(["doc_id"])
+    sets = able.select("doc_id", text_id, "shingles").dropDuplicates(["doc_id", "text_id"])
     links = (
-        units.join(sets, "doc_id")
+        units.join(sets, ["doc_id", "text_id"])
         .groupBy("band", "bucket", "low", "high")
         .agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members"))
         .where(F.size("members") > 1)
