@@ -31,12 +31,13 @@ def start_csv_folder_load(
     """Start loading new CSV files of ``source_dir`` with the declared ``schema`` (never inferred).
 
     ``available_now`` processes every file present and then stops; otherwise
-    the query keeps watching the folder.
+    the query keeps watching the folder. Quoted values may span lines, so each
+    file is read by one task.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
     stream = (
         spark.readStream.schema(with_corrupt)
-        .option("header", "true").option("escape", '"').option("mode", "PERMISSIVE")
+        .option("header", "true").option("escape", '"').option("multiLine", "true").option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT).option("maxFilesPerTrigger", files_per_batch)
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(source_dir)

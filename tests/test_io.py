@@ -24,6 +24,44 @@ def test_quoted_field_survives(spark, scratch):
     assert [tuple(r) for r in csv_source.csv_scan(spark, path).collect()] == [(1, 'a "b", c')]
 
 
+def test_inferred_types_keep_every_text(spark, scratch):
+    # Made-up values that a number, date or boolean would not give back as they were written.
+    columns = {
+        "note": ["two\nlines", 'a "b", c', " x "],
+        "phone": ["+4420123", "1", "2"],
+        "power": ["1E5", "2.5", "3"],
+        "price": ["1.50", "1.255", "2.00"],
+        "flag": ["TRUE", "false", "true"],
+        "long": ["12345678901234567890.5", "0.1", "-7.0"],
+        "uneven": ["12345678901234567890.55", "0.1", "2.25"],
+        "minus": ["-0.00", "1.25", "2.25"],
+        "whole": ["-12", "0", "7"],
+        "ratio": ["0.5", "0.125", "1.0E-5"],
+        "day": ["2020-02-29", "2021-01-01", "1999-12-31"],
+        "no_day": ["2021-02-29", "2021-01-01", "1999-12-31"],
+        "moment": ["2020-02-29 10:00:00", "2021-01-01 00:00:00.5", "1999-12-31 23:59:59"],
+        "yes": ["true", "false", "true"],
+    }
+    quoted = lambda v: '"' + v.replace('"', '""') + '"'
+    rows = list(zip(*columns.values()))
+    path = _write(os.path.join(scratch, "t.csv"), "\n".join([",".join(columns), *(",".join(map(quoted, r)) for r in rows)]) + "\n")
+    read = csv_source.csv_drop_malformed(spark, path)
+    assert read.malformed_count == 0
+    assert {tuple(r) for r in read.rows.select(*[F.col(c).cast("string") for c in columns]).collect()} == set(rows)
+    types = {f.name: f.dataType.simpleString() for f in read.rows.schema if f.dataType != T.StringType()}
+    assert types == {
+        "long": "decimal(21,1)", "whole": "bigint", "ratio": "double", "day": "date", "moment": "timestamp_ntz", "yes": "boolean",
+    }
+
+
+def test_malformed_lines_between_values_that_span_lines(spark, scratch):
+    # Made-up extract: the second record is one field short.
+    path = _write(os.path.join(scratch, "m.csv"), 'id,v\n1,"a\n\nb"\n2\n3,"c\nd"\n')
+    read = csv_source.csv_drop_malformed(spark, path, T.StructType.fromDDL("id long, v string"))
+    assert read.malformed_count == 1
+    assert sorted(map(tuple, read.rows.collect())) == [(1, "a\n\nb"), (3, "c\nd")]
+
+
 def test_malformed_lines_set_aside(spark, scratch):
     # Made-up extract: one line too long, one too short and one with text in a numeric field.
     text = "id,v,n\n1,1.5,a\n2,2.5,b,extra\n3,3.5\n4,oops,d\n5,5.5,e\n"

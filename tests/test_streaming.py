@@ -4,6 +4,7 @@ import os
 import shutil
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge.sources.tables import read_table
 from martforge.sources.warehouse import Warehouse
@@ -22,6 +23,18 @@ def _write_batches(spark, fact, folder, batches):
         shutil.copy(os.path.join(tmp, part), os.path.join(folder, f"{name}.csv"))
 
 
+def test_stream_keeps_values_that_span_lines(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.csv"), "w") as f:
+        f.write('id,v\n1,"two\nlines"\n2\n3,plain\n')  # Made-up extract; its second record is one field short.
+    target, quarantine, checkpoint = (os.path.join(scratch, x) for x in ("target", "quarantine", "checkpoint"))
+    schema = T.StructType.fromDDL("id long, v string")
+    ingest.start_csv_folder_load(spark, landing, schema, target, quarantine, checkpoint).awaitTermination()
+    assert sorted(map(tuple, ingest.loaded_rows(spark, target, schema).collect())) == [(1, "two\nlines"), (3, "plain")]
+    assert [tuple(r) for r in ingest.quarantined_lines(spark, quarantine).collect()] == [("a.csv", "2")]
+
+
 def test_stream_load_survives_restart(spark, sf0001, scratch):
     fact = read_table(spark, sf0001, "fact_online_sales")
     ids = sorted(r[0] for r in fact.select("ETLLoadID").distinct().collect())
