@@ -116,6 +116,7 @@ def lookup(
     on: str | Sequence[tuple[str, str]],
     broadcast: bool | None = None,
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Left-join ``side`` onto ``probe``: the probe's columns (join keys first) plus the side's non-key columns.
 
@@ -123,6 +124,8 @@ def lookup(
     pairs; the probe's key values survive a miss. ``broadcast`` None measures
     the side now; True or False uses a decision already taken (see
     :func:`plan_lookups`); False leaves the strategy to the planner.
+    Rows without a key match nothing; in a shuffled join they are dealt over
+    all tasks by the probe's column ``spread_by``, rather than sent to one.
     """
     pairs = [(on, on)] if isinstance(on, str) else list(on)
     side_keys = {s.lower() for _, s in pairs}
@@ -132,9 +135,20 @@ def lookup(
     )
     if broadcast is None:
         broadcast = fits_broadcast(side, row_counts({"side": side})["side"], max_bytes)
+    keys = [p for p, _ in pairs]
     if broadcast:
-        renamed = F.broadcast(renamed)
-    return probe.join(renamed, [p for p, _ in pairs], "left")
+        return probe.join(F.broadcast(renamed), keys, "left")
+    if spread_by is None:
+        return probe.join(renamed, keys, "left")
+    no_key = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+    spread = F.when(no_key, F.xxhash64(spread_by)).otherwise(0)
+    # Not a plain 0 on this side: the planner would take a constant out of the join's keys.
+    fixed = F.when(no_key, 1).otherwise(0).cast("bigint")
+    return (
+        probe.withColumn("__spread", spread)
+        .join(renamed.withColumn("__spread", fixed), [*keys, "__spread"], "left")
+        .drop("__spread")
+    )
 
 
 def hot_keys(probe: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01, seed: int = 17) -> DataFrame:
@@ -149,17 +163,22 @@ def hot_keys(probe: DataFrame, key: str, share: float = 0.01, fraction: float =
     return per_key.where(F.col("__n") >= F.lit(max(1.0, total * share))).select(key)
 
 
-def skew_split_lookup(probe: DataFrame, side: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+def skew_split_lookup(
+    probe: DataFrame, side: DataFrame, key: str, share: float = 0.01, spread_by: str | None = None
+) -> DataFrame:
     """Left lookup on ``key`` for a side too large to broadcast, safe when a few keys hold most rows.
 
     Probe rows of hot keys (see :func:`hot_keys`) meet only those keys' side
     rows, broadcast; all other rows take a shuffled join. A key with a third
-    of all rows thus never lands in a single shuffle task.
+    of all rows thus never lands in a single shuffle task. Should the hot keys'
+    side rows exceed the broadcast budget, adaptive execution splits them.
     """
     hot = F.broadcast(hot_keys(probe, key, share))
     hot_probe = probe.join(hot, key, "left_semi")
     cold_probe = probe.join(hot, key, "left_anti")
     hot_side = side.join(hot, key, "left_semi")
+    if not fits_broadcast(hot_side, row_counts({"hot": hot_side})["hot"]):
+        return lookup(probe, side, key, broadcast=False, spread_by=spread_by)
     joined_hot = hot_probe.join(F.broadcast(hot_side), key, "left")
-    joined_cold = cold_probe.join(side, key, "left")
+    joined_cold = lookup(cold_probe, side, key, broadcast=False, spread_by=spread_by)
     return joined_hot.unionByName(joined_cold)

@@ -353,7 +353,7 @@ def sales_lines(
                 online = lookup(online, sides["customer"], "CustomerKey", broadcast=True)
             else:
                 # Too large to broadcast: hot customers go through a broadcast of their own rows.
-                online = skew_split_lookup(online, sides["customer"], "CustomerKey")
+                online = skew_split_lookup(online, sides["customer"], "CustomerKey", spread_by="SaleKey")
         branches.append(online)
     if not branches:
         raise ValueError("no sales source selected")
@@ -362,22 +362,22 @@ def sales_lines(
     for name in wanted:
         side = sides[name]
         if name == "date":
-            lines = lookup(lines, side, [("DateKey", "__date")], broadcast=broadcast[name])
+            lines = lookup(lines, side, [("DateKey", "__date")], broadcast=broadcast[name], spread_by="SaleKey")
             lines = lines.withColumn("CalendarQuarter", quarter_from_label("CalendarQuarterLabel")).withColumn(
                 "FiscalQuarter", quarter_from_label("FiscalQuarterLabel")
             )
         elif name == "channel":
-            lines = lookup(lines, side, [("ChannelKey", "__channel")], broadcast=broadcast[name])
+            lines = lookup(lines, side, [("ChannelKey", "__channel")], broadcast=broadcast[name], spread_by="SaleKey")
             lines = lines.withColumn(
                 "ChannelName", F.coalesce(F.col("__channel_name"), F.lit(FALLBACK_CHANNEL_NAME))
             ).drop("__channel_name")
         elif name == "store":
-            lines = lookup(lines, side, "StoreKey", broadcast=broadcast[name])
+            lines = lookup(lines, side, "StoreKey", broadcast=broadcast[name], spread_by="SaleKey")
         elif name == "product":
-            lines = lookup(lines, side, "ProductKey", broadcast=broadcast[name])
+            lines = lookup(lines, side, "ProductKey", broadcast=broadcast[name], spread_by="SaleKey")
         elif name in ("promotion", "currency"):
             key = "PromotionKey" if name == "promotion" else "CurrencyKey"
-            lines = lookup(lines, side, key, broadcast=broadcast[name])
+            lines = lookup(lines, side, key, broadcast=broadcast[name], spread_by="SaleKey")
     return lines
 
 
@@ -486,7 +486,7 @@ def join_customer_geography(sales: DataFrame, dim_customer: DataFrame, dim_geogr
     side = dim_customer_enriched(dim_customer, dim_geography).drop(
         "MaritalStatus", "NumberChildrenAtHome", "HouseOwnerFlag"
     )
-    return lookup(sales, side, "CustomerKey")
+    return lookup(sales, side, "CustomerKey", spread_by="SaleKey")
 
 
 def join_promotion(sales: DataFrame, dim_promotion: DataFrame) -> DataFrame:

@@ -235,3 +235,24 @@ def test_report_scans_read_only_needed_columns(spark, sf001):
         cols = set(re.findall(r"(\w+):", s))
         assert cols <= {"DateKey", "SalesAmount", "TotalCost", "SalesQuantity", "ReturnAmount", "channelKey"}
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_rows_without_a_key_are_spread_over_tasks(spark):
+    from martforge.operators.lookups import lookup
+
+    lines = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 100).alias("k"), "id")
+    side = spark.createDataFrame([(i, f"n{i}") for i in range(50)] + [(None, "never")], "k bigint, name string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = lookup(lines, side, "k", broadcast=False, spread_by="id")
+        assert joined.columns == ["k", "id", "name"]
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 30_000
+    assert all(r["name"] == (f"n{r['k']}" if r["k"] is not None and r["k"] < 50 else None) for r in rows)
+    without = [r["task"] for r in rows if r["k"] is None]
+    assert len(without) == 10_000 and max(map(without.count, set(without))) < 2_000
