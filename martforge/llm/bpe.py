@@ -25,7 +25,7 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 #: Words whose tokens a task remembers.
-KNOWN = 400_000
+KNOWN = 200_000
 #: Texts whose new words are checked together.
 TOGETHER = 128
 #: Blocks on which all versions of Unicode agree, and Python with the tokenizers library.
@@ -42,7 +42,6 @@ class WordBpe:
         self.ids: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"] or ""
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.names = {i: token for token, i in self.ids.items()} | {i: token for token, i in self.added.items()}
         self.longest = max(map(len, self.ids))
         library = Tokenizer.from_str(definition)
         self._normal = library.normalizer.normalize_str
@@ -57,7 +56,7 @@ class WordBpe:
 
         pairs = [m if isinstance(m, list) else m.split(" ", 1) for m in model["merges"]]
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
-        n = max(self.names) + 1
+        n = max(*self.ids.values(), *self.added.values()) + 1
         # When a token is made, and of which two; single letters are there from the start.
         self.made, self.left, self.right = np.full(n, -1, np.int64), np.full(n, -1), np.full(n, -1)
         keys = np.empty(len(pairs), np.int64)
@@ -185,6 +184,15 @@ def _coder(definition: str) -> WordBpe:
     return WordBpe(definition)
 
 
+@cache
+def _names(definition: str) -> np.ndarray:
+    """The token of each id, all that decoding needs of a vocabulary; empty for ids without one."""
+    spec = json.loads(definition)
+    token_of = {i: token for token, i in spec["model"]["vocab"].items()}
+    token_of |= {token["id"]: token["content"] for token in spec["added_tokens"]}
+    return np.array([token_of.get(i, "") for i in range(max(token_of) + 1)], object)
+
+
 def read_vocabulary(spark: SparkSession, path: str) -> str:
     """The text of a vocabulary file, read on the driver: from a local path, or by Spark from any other store."""
     if "://" not in path:
@@ -222,8 +230,7 @@ def decode_tokens(tokens: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = _coder(sent.value).names
-        name_of = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
+        name_of = _names(sent.value)
         for batch in ids:
             flat, ends = name_of[batch.values.to_numpy()], batch.offsets.to_numpy().tolist()
             texts = (" ".join(flat[a:b].tolist()) for a, b in zip(ends, ends[1:]))
