@@ -193,6 +193,13 @@ def _names(definition: str) -> np.ndarray:
     return np.array([token_of.get(i, "") for i in range(max(token_of) + 1)], object)
 
 
+def _in_parts(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of all batches, few at a time, so that a worker holds Python objects of a few texts only."""
+    for batch in batches:
+        for start in range(0, len(batch), TOGETHER):
+            yield batch.slice(start, TOGETHER)
+
+
 def read_vocabulary(spark: SparkSession, path: str) -> str:
     """The text of a vocabulary file, read on the driver: from a local path, or by Spark from any other store."""
     if "://" not in path:
@@ -214,9 +221,9 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(sent.value)
-        for batch in texts:
+        for some in _in_parts(texts):
             ends, out = [0], []
-            for tokens in coder.encode(text or "" for text in batch.to_pylist()):
+            for tokens in coder.encode(text or "" for text in some.to_pylist()):
                 out.append(tokens)
                 ends.append(ends[-1] + len(tokens))
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*out, np.zeros(0, np.int32)])))
@@ -231,9 +238,11 @@ def decode_tokens(tokens: DataFrame, vocabulary: str) -> DataFrame:
     @F.arrow_udf("string")
     def decoded(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         name_of = _names(sent.value)
-        for batch in ids:
-            flat, ends = name_of[batch.values.to_numpy()], batch.offsets.to_numpy().tolist()
+        for some in _in_parts(ids):
+            # Null rows have no values in flatten(), and no length here.
+            lengths = some.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            flat, ends = name_of[some.flatten().to_numpy()], [0, *np.cumsum(lengths).tolist()]
             texts = (" ".join(flat[a:b].tolist()) for a, b in zip(ends, ends[1:]))
-            yield pa.array([text if known else None for text, known in zip(texts, batch.is_valid().to_pylist(), strict=True)], pa.string())
+            yield pa.array([text if known else None for text, known in zip(texts, some.is_valid().to_pylist(), strict=True)], pa.string())
 
     return tokens.withColumn("decoded", decoded("ids"))
