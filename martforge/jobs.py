@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.functions.expressions import round_money
 from martforge.plans import contracts, curation, marts, operations, profiling, quality, refresh, reports
 from martforge.session import fresh_folder, lasting_folder
 from martforge.sources import export
@@ -503,6 +504,20 @@ def inventory_snapshot_report(spark: SparkSession, folder: str) -> DataFrame:
     return operations.inventory_snapshot_report(read_table(spark, folder, "fact_inventory"), t["dim_date"], products)
 
 
+def inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """How often stock turns over, by product category and year."""
+    t = load_tables(spark, folder)
+    products = marts.dim_product_enriched(t["dim_product"], t["dim_product_subcategory"], t["dim_product_category"])
+    return operations.inventory_turnover(merge_sales(spark, folder), read_table(spark, folder, "fact_inventory"), t["dim_date"], products)
+
+
+def sales_vs_quota(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue against quota by store, channel, month and scenario."""
+    t = load_tables(spark, folder)
+    quotas = read_table(spark, folder, "fact_sales_quota")
+    return operations.sales_vs_quota(merge_sales(spark, folder), quotas, t["dim_date"], t["dim_channel"])
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products in the same online orders."""
     return operations.products_bought_together(load_tables(spark, folder)["fact_online_sales"])
@@ -519,3 +534,18 @@ def warehouse_sql(spark: SparkSession, folder: str, query: str = COUNTRY_FLOWS)
     warehouse = _warehouse(spark, folder, None, "sql-warehouse")
     warehouse.write("all_sales", marts.all_sales(load_tables(spark, folder)), partition_by=["CalendarYear"])
     return warehouse.query(query)
+
+
+def sales_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The six main sales reports, answered from a sales mart that is stored once."""
+    return reports.sales_analysis(_stored(spark, folder, "all_sales", marts.all_sales(load_tables(spark, folder))))
+
+
+def all_sales_incremental(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Lines, revenue and profit by year and source of a stored sales mart, after adding the batches it lacks."""
+    mart = refresh.extend_sales_mart(_warehouse(spark, folder, root, "growing-mart"), load_tables(spark, folder))
+    return mart.groupBy("CalendarYear", "SaleSource").agg(
+        F.count("*").alias("Lines"),
+        round_money(F.sum("SalesAmount")).alias("Revenue"),
+        round_money(F.sum("GrossProfit")).alias("GrossProfit"),
+    )

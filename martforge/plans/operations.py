@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.expressions import divide_round, gross_profit, margin_hundredths, round_money
+from martforge.plans.marts import FALLBACK_CHANNEL_NAME
 
 
 def _months(dim_date: DataFrame) -> DataFrame:
@@ -106,20 +110,27 @@ def exchange_rate_revenue(sales: DataFrame, rates: DataFrame, dim_date: DataFram
     )
 
 
-def inventory_snapshot_report(inventory: DataFrame, dim_date: DataFrame, product_categories: DataFrame) -> DataFrame:
-    """On-hand and on-order stock at the end of each month by store and product category.
+def _month_end_counts(inventory: DataFrame, dim_date: DataFrame, product_categories: DataFrame) -> DataFrame:
+    """The last count of each month for every store and product, as ``last``, with the product's category.
 
-    Counts of different days don't add up, so the last count of a month stands for it.
-    ``product_categories`` has a ProductCategoryName for each ProductKey.
+    Counts of different days don't add up, so one stands for its month; of a day's recounts the highest key holds.
     """
-    last = F.max_by(F.struct("OnHandQuantity", "OnOrderQuantity"), F.struct("DateKey", "InventoryKey")).alias("last")
+    last = F.max_by(F.struct("OnHandQuantity", "OnOrderQuantity", "UnitCost"), F.struct("DateKey", "InventoryKey"))
     counts = (
         inventory.join(_months(dim_date), F.col("DateKey") == F.col("__date"), "left")
         .groupBy("StoreKey", "ProductKey", "CalendarYear", "CalendarMonth")
-        .agg(last)
+        .agg(last.alias("last"))
     )
+    return counts.join(product_categories.select("ProductKey", "ProductCategoryName"), "ProductKey", "left")
+
+
+def inventory_snapshot_report(inventory: DataFrame, dim_date: DataFrame, product_categories: DataFrame) -> DataFrame:
+    """On-hand and on-order stock at the end of each month by store and product category.
+
+    ``product_categories`` has a ProductCategoryName for each ProductKey.
+    """
     return (
-        counts.join(product_categories.select("ProductKey", "ProductCategoryName"), "ProductKey", "left")
+        _month_end_counts(inventory, dim_date, product_categories)
         .groupBy("StoreKey", "ProductCategoryName", "CalendarYear", "CalendarMonth")
         .agg(
             F.count("*").alias("Products"),
@@ -129,6 +140,74 @@ def inventory_snapshot_report(inventory: DataFrame, dim_date: DataFrame, product
     )
 
 
+def _full_match(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Full outer join on ``keys``, nulls matching each other."""
+    other = right.withColumnsRenamed({k: f"__{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    # A key of the side without a match is null, so the other side's holds for both.
+    joined = left.join(other, same, "full")
+    return joined.withColumns({k: F.coalesce(k, f"__{k}") for k in keys}).drop(*[f"__{k}" for k in keys])
+
+
+def inventory_turnover(sales: DataFrame, inventory: DataFrame, dim_date: DataFrame, product_categories: DataFrame) -> DataFrame:
+    """Cost of goods sold against the average month-end value of stock, by product category and year.
+
+    Lines are summed by product and day before they meet the calendar and the products.
+    """
+    keys = ["ProductCategoryName", "CalendarYear"]
+    cost = (
+        sales.groupBy("ProductKey", "DateKey").agg(F.sum("TotalCost").alias("cost"))
+        .join(_months(dim_date), F.col("DateKey") == F.col("__date"), "left")
+        .join(product_categories.select("ProductKey", "ProductCategoryName"), "ProductKey", "left")
+        .groupBy(*keys).agg(F.sum("cost").cast("decimal(29,4)").alias("cost"))
+    )
+    value = F.sum(F.col("last.OnHandQuantity") * F.col("last.UnitCost")).cast("decimal(29,4)")
+    stock = (
+        _month_end_counts(inventory, dim_date, product_categories)
+        .groupBy(*keys, "CalendarMonth").agg(value.alias("value"))
+        .groupBy(*keys).agg(F.sum("value").cast("decimal(29,4)").alias("value"), F.count("*").alias("months"))
+    )
+    both = _full_match(cost, stock, keys).withColumn("cost", F.coalesce("cost", F.lit(0).cast("decimal(29,4)")))
+    return both.select(
+        *keys,
+        round_money("cost").alias("CostOfSales"),
+        divide_round("value", "months").alias("AvgStockValue"),
+        F.when(F.col("value") > 0, divide_round(F.col("cost") * F.col("months"), "value")).alias("Turnover"),
+    )
+
+
+def sales_vs_quota(sales: DataFrame, quotas: DataFrame, dim_date: DataFrame, dim_channel: DataFrame) -> DataFrame:
+    """Revenue against quota by store, channel and month, with a row for each scenario.
+
+    Scenarios restate the same targets, so the month's revenue stands beside each of them. Months with
+    sales and no quota have one row without a scenario. ``sales`` are merged lines, where an unknown
+    channel counts as online; so it does for quotas.
+    """
+    names = dim_channel.select("ChannelKey", "ChannelName")
+    month = ["StoreKey", "ChannelName", "CalendarYear", "CalendarMonth"]
+
+    def by_month(rows: DataFrame, amount: str, total: str, *more: str) -> DataFrame:
+        # Reduced to days first, so that few rows meet the calendar and the channels.
+        return (
+            rows.groupBy("StoreKey", "ChannelKey", "DateKey", *more).agg(F.sum(amount).alias(total))
+            .join(_months(dim_date), F.col("DateKey") == F.col("__date"), "left")
+            .join(names, "ChannelKey", "left")
+            .withColumn("ChannelName", F.coalesce("ChannelName", F.lit(FALLBACK_CHANNEL_NAME)))
+            .groupBy(*month, *more).agg(F.sum(total).cast("decimal(29,4)").alias(total))
+        )
+
+    actual = by_month(sales, "SalesAmount", "revenue")
+    target = by_month(quotas, "SalesAmountQuota", "quota", "ScenarioKey")
+    both = _full_match(actual, target, month).withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("decimal(29,4)")))
+    return both.select(
+        *month,
+        "ScenarioKey",
+        round_money("revenue").alias("Revenue"),
+        round_money("quota").alias("Quota"),
+        F.when(F.col("quota") > 0, divide_round(F.col("revenue") * 100, "quota")).alias("AttainmentPct"),
+    )
+
+
 def products_bought_together(online: DataFrame) -> DataFrame:
     """Pairs of products in the same orders, and how much more often than by chance (``Lift``)."""
     held = online.select("SalesOrderNumber", "ProductKey").distinct()

@@ -16,6 +16,7 @@ that pre-aggregated result, so a hot key never meets a shuffle join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -498,3 +499,30 @@ def approx_distinct_customers_by_month(online: DataFrame, lg_config_k: int = 14)
         F.col("__lines").cast("bigint").alias("Transactions"),
         F.hll_sketch_estimate("__sketch").cast("bigint").alias("ApproxCustomers"),
     )
+
+
+ANALYSIS_COLUMNS = (
+    "report", "position", "CalendarYear", "CalendarMonth", "YearMonth", "ChannelName", "ProductCategoryName", "StoreCountry",
+    "ProductName", "BrandName", "Revenue", "GrossProfit", "AvgMarginPct", "UnitsSold", "NetRevenue", "Transactions", "Stores",
+)
+
+
+def sales_analysis(sales: DataFrame) -> DataFrame:
+    """The six main sales reports as one table, each row with its report's name and its position there.
+
+    Rows with equal revenue share a position in the reports that are ordered by it. Columns that a report lacks are NULL.
+    """
+    by_revenue = [F.desc("Revenue")]
+    parts = {
+        "revenue_by_year": (revenue_by_year(sales), [F.asc_nulls_last("CalendarYear")]),
+        "revenue_by_channel": (revenue_by_channel(sales), by_revenue),
+        "revenue_by_category": (revenue_by_category(sales), by_revenue),
+        "top_countries": (top_countries(sales), by_revenue),
+        "monthly_revenue": (monthly_revenue(sales), [F.asc_nulls_last("CalendarYear"), F.asc_nulls_last("CalendarMonth")]),
+        "top_products": (top_products(sales), by_revenue),
+    }
+    placed = [
+        rows.withColumn("report", F.lit(name)).withColumn("position", F.rank().over(Window.partitionBy("report").orderBy(*order)))
+        for name, (rows, order) in parts.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), placed).select(*ANALYSIS_COLUMNS)

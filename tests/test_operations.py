@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from martforge import jobs
-from martforge.plans import contracts, curation, operations
+from martforge.plans import contracts, curation, marts, operations, refresh, reports
+from martforge.sources.tables import load_tables
 from martforge.sources.warehouse import Warehouse
 
 DAY, LATER = dt.date(2024, 1, 5), dt.date(2024, 2, 6)
@@ -91,3 +92,25 @@ def test_stored_queries_only_read(spark, scratch):
     assert warehouse.query("SELECT count(*) AS n FROM LINES WHERE y = 1").head()["n"] == 2
     with pytest.raises(Exception, match="PARSE"):
         warehouse.query("DROP VIEW lines")
+
+
+def test_mart_grows_by_batches(spark, sf0001, scratch):
+    tables = load_tables(spark, sf0001)
+    whole = marts.all_sales(tables)
+    middle = tables["fact_sales"].agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ETLLoadID)")).head()[0]
+    warehouse = Warehouse(spark, scratch)
+    some = refresh.extend_sales_mart(warehouse, tables, through=middle).count()
+    grown = refresh.extend_sales_mart(warehouse, tables)
+    again = refresh.extend_sales_mart(warehouse, tables, through=middle)
+    assert 0 < some < whole.count() == again.count()
+    assert grown.exceptAll(whole).isEmpty() and whole.exceptAll(grown).isEmpty()
+
+
+def test_analysis_holds_every_report(spark, odd):
+    mart = marts.all_sales(load_tables(spark, odd))
+    rows = jobs.sales_analysis_run(spark, odd).collect()
+    for name in ("revenue_by_year", "revenue_by_channel", "revenue_by_category", "top_countries", "monthly_revenue", "top_products"):
+        report = getattr(reports, name)(mart)
+        own = sorted((r for r in rows if r["report"] == name), key=lambda r: r["position"])
+        assert {tuple(r[c] for c in report.columns) for r in own} == {tuple(r) for r in report.collect()}
+        assert own[0]["position"] == 1 and all(b["position"] in (a["position"], k) for k, (a, b) in enumerate(zip(own, own[1:]), 2))
