@@ -1,7 +1,7 @@
 """Quality rules for texts: their size and repetition, and lines that fill a host.
 
 The rule between documents hashes normalised lines and counts, for every host,
-the documents that hold each line. A line above the limits is boilerplate: menus,
+the documents that hold each line. A line above the limit is boilerplate: menus,
 notices, templates. A document that has too few words left without such lines is
 depleted and is rejected. All of it is built-in functions; a line travels as its
 hash, and only once for each document.
@@ -75,7 +75,6 @@ def judge_documents(
     min_words: int = 50,
     max_repeated: float = 0.5,
     line_docs: int = 20,
-    line_share: float = 0.05,
     min_left: float = 0.25,
 ) -> DataFrame:
     """Statistics of every document and whether it is ``kept``.
@@ -83,9 +82,9 @@ def judge_documents(
     A document fails by itself (``base_failed``) with fewer than ``min_words``
     words, or with more than ``max_repeated`` of them in repeated windows of
     three. A line is removed where more than ``line_docs`` documents of the
-    host and more than ``line_share`` of all its documents hold it, compared
-    without blanks at its ends and in lower case; a document that keeps less
-    than ``min_left`` of its words is rejected. Returns (doc_id, n_words,
+    host hold it, however many documents the host has, compared without blanks
+    at its ends and in lower case; a document that keeps less than ``min_left``
+    of its words is rejected. Returns (doc_id, n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     boilerplate_words, kept), one row for each row of ``docs``. A null text
     has no words, and documents without a host are a host of their own.
@@ -101,9 +100,7 @@ def judge_documents(
         .groupBy("row", "host", "l.line")
         .agg(F.sum("l.words").alias("words"))
     )
-    holders = lines.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > line_docs)
-    hosts = measured.groupBy(key.alias("host")).agg(F.count("*").alias("all_docs"))
-    common = holders.join(hosts, "host").where(F.col("docs") > F.col("all_docs") * line_share)
+    common = lines.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > line_docs)
     removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
 
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * max_repeated)

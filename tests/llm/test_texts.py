@@ -124,6 +124,14 @@ def test_documents_of_boilerplate_are_rejected(documents):
     assert not any(got[i] for i in range(30)) and all(got[100 + i] for i in range(30)) and got[200]
 
 
+def test_boilerplate_is_found_in_a_large_host(documents):
+    draw = random.Random(6)
+    menu = _sentence(draw, 60)
+    rows = [(i, menu) for i in range(21)] + [(100 + i, _sentence(draw, 60)) for i in range(600)]
+    got = {r["doc_id"]: r["kept"] for r in line_frequency.judge_documents(documents(rows), max_repeated=1.0).collect()}
+    assert not any(got[i] for i in range(21)) and all(got[100 + i] for i in range(600))
+
+
 def test_near_duplicates_match_all_pairs(documents):
     draw = random.Random(5)
     words = [f"w{i}" for i in range(3000)]
