@@ -100,14 +100,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 48)
             if not batch.num_rows:
                 continue
             own = _matrix(batch.column(1).to_pylist()).astype(np.float64)
+            # Rows with the query's id are left out later, so k others must be sure besides them.
+            wanted = k + batch.column(2).to_numpy()
             middle = own @ points.T
             # The margin covers the rounding of doubles.
             reach = np.sqrt((own * own).sum(1))[:, None] * radius * (1 + 1e-9) + 1e-6 * (1 + np.abs(middle))
             least = np.where(count > 0, middle - reach, -np.inf)
             order = np.argsort(-least, axis=1)
-            enough = (np.cumsum(count[order], axis=1) >= k + 1).argmax(1)
+            enough = (np.cumsum(count[order], axis=1) >= wanted[:, None]).argmax(1)
             sure = np.take_along_axis(least, order, 1)[np.arange(len(own)), enough]
-            sure[count.sum() < k + 1] = -np.inf
+            sure[count.sum() < wanted] = -np.inf
             query, cell = np.nonzero((middle + reach >= sure[:, None]) & (count > 0))
             at = pa.array(query)
             yield pa.record_batch(
@@ -125,8 +127,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 48)
     )
     queries = placed.where("is_query").select("vec_id", "data").distinct()
     parts = max(1, -(-queries.count() // QUERIES))
+    alike = placed.groupBy("vec_id").agg(F.count("*").alias("alike"))
     asked = (
-        queries.mapInArrow(needed, "query_id bigint, cell int, query binary")
+        queries.join(alike, "vec_id").select("vec_id", "data", "alike").mapInArrow(needed, "query_id bigint, cell int, query binary")
         .groupBy("cell", F.pmod(F.xxhash64("query_id"), F.lit(parts)).alias("part"))
         .agg(F.collect_list("query_id").alias("query_ids"), F.collect_list("query").alias("queries"))
     )

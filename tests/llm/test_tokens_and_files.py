@@ -142,3 +142,10 @@ def test_nearest_vectors_match_brute_force(spark):
         assert got[q] == {k + 1: (i, -s) for k, (s, i) in enumerate(best)}
     assert nearest.nearest(table.limit(0), F.lit(True)).count() == 0
     assert nearest.nearest(table.where("vec_id in (1, 2, 3)"), F.lit(True)).count() == 6
+
+
+def test_nearest_vectors_of_a_repeated_id_come_from_other_cells(spark):
+    rows = [(50, [100, 0])] * 6 + [(i, [0, 100]) for i in range(1, 6)]
+    table = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    got = nearest.nearest(table, F.col("vec_id") == 50, pivots=11).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(50, i, i, 0) for i in range(1, 6)]
