@@ -3,8 +3,8 @@
 The rule between documents hashes normalised lines and counts, for every host,
 the documents that hold each line. A line above the limit is boilerplate: menus,
 notices, templates. A document that has too few words left without such lines is
-depleted and is rejected. All of it is built-in functions; a line travels as its
-hash, and only once for each document.
+depleted and is rejected; the others can go on without these lines. All of it is
+built-in functions; a line travels as its hash, and only once for each document.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ SYMBOLS = r"[#*$%&|<>]"
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """``docs`` (row, doc_id, host, text) with each text's statistics and, for every line with a word, its hash and words."""
+    """``docs`` (row, key, doc_id, host, text) with each text's statistics and, for every line with a word, its hash and words."""
     inside = F.btrim("text", F.lit(BLANKS))
     has_word = F.col("text").rlike(r"[^\x20\x09-\x0D]")
     # Each step is a column of its own, for Spark evaluates an expression anew wherever a lambda uses it.
@@ -34,6 +34,7 @@ def _measured(docs: DataFrame) -> DataFrame:
         .withColumn("repeated", _repeated(F.col("placed")))
         .select(
             "row",
+            "key",
             "doc_id",
             "host",
             "n_words",
@@ -64,9 +65,13 @@ def _repeated(placed: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(spans)))
 
 
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(BLANKS))))
+
+
 def _hashed_line(line: Column) -> Column:
     inside = F.btrim(line, F.lit(BLANKS))
-    return F.struct(F.xxhash64(F.lower(inside)).alias("line"), (F.regexp_count(inside, F.lit(BLANK + "++")) + 1).alias("words"))
+    return F.struct(_line_hash(line).alias("line"), (F.regexp_count(inside, F.lit(BLANK + "++")) + 1).alias("words"))
 
 
 def judge_documents(
@@ -86,11 +91,13 @@ def judge_documents(
     at its ends and in lower case; a document that keeps less than ``min_left``
     of its words is rejected. Returns (doc_id, n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    boilerplate_words, kept), one row for each row of ``docs``. A null text
-    has no words, and documents without a host are a host of their own.
+    boilerplate_words, kept, text), one row for each row of ``docs``; ``text``
+    holds the lines that are not removed. A null text has no words and stays
+    null, and documents without a host are a host of their own.
     """
     host = F.col(host) if isinstance(host, str) else host
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", host.alias("host"), "text")
+    text_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), text_key, "doc_id", host.alias("host"), "text")
     measured = stored(_measured(rows))
 
     # A null host gets a key of its own: joins then need no special rule for it.
@@ -101,7 +108,14 @@ def judge_documents(
         .agg(F.sum("l.words").alias("words"))
     )
     common = lines.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > line_docs)
-    removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
+    removed = (
+        lines.join(common, ["host", "line"])
+        .groupBy("row")
+        .agg(F.sum("words").alias("boilerplate_words"), F.collect_list("line").alias("removed"))
+    )
+    # Texts are not stored with the statistics but read again, and only if the caller uses them.
+    texts = docs.select(text_key, "text").groupBy("key").agg(F.first("text").alias("text"))
+    stay = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("removed", _line_hash(line)))
 
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * max_repeated)
     left = F.col("n_words") - F.col("boilerplate_words")
@@ -111,5 +125,7 @@ def judge_documents(
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (left >= F.col("n_words") * min_left))
-        .drop("row")
+        .join(texts, "key", "left")
+        .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n")))
+        .drop("row", "key", "removed")
     )

@@ -132,6 +132,15 @@ def test_boilerplate_is_found_in_a_large_host(documents):
     assert not any(got[i] for i in range(21)) and all(got[100 + i] for i in range(600))
 
 
+def test_texts_are_returned_without_boilerplate(documents):
+    rows = [(i, f"Home | News\n\nown {i}\n  home | news\t\nend {i}\n", "a") for i in range(25)]
+    rows += [(7, "Home | News\nother", "a"), (7, "Home | News\nother", "b"), (7, "Home | News\nother", "b"), (None, "x\n", "a"), (90, None, "a")]
+    got = Counter((r["doc_id"], r["text"]) for r in line_frequency.judge_documents(documents(rows)).collect())
+    wanted = [(i, f"\nown {i}\nend {i}\n") for i in range(25)]
+    wanted += [(7, "other"), (7, "Home | News\nother"), (7, "Home | News\nother"), (None, "x\n"), (90, None)]
+    assert got == Counter(wanted)
+
+
 def test_near_duplicates_match_all_pairs(documents):
     draw = random.Random(5)
     words = [f"w{i}" for i in range(3000)]
