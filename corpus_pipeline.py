@@ -43,7 +43,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often and as far as the mix takes them: whole copies, then the first words of one more."""
+    """Documents as often as the mix takes them, each of them whole."""
     return mixing.mixed_texts(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 

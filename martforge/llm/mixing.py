@@ -150,22 +150,24 @@ def mix_sources(
 def mixed_texts(docs: DataFrame, **options: object) -> DataFrame:
     """The documents of the mix: a row for each time that one is taken, with all columns of ``docs``.
 
-    Takes the ``options`` of ``mix_sources``. The last time may take a part of
-    the document, its text up to the last word taken. Rows that repeat both
-    doc_id and text share evenly what is taken of them, rounded down.
+    Takes the ``options`` of ``mix_sources``. Every document is whole: what is
+    taken of it is rounded to the nearest number of times, a half down. Rows
+    that repeat both doc_id and text are rounded together and share the times.
     """
     taken = (
         mix_sources(docs, **options)
+        .where("size > 0")
         .groupBy(F.struct("doc_id", "source", "text_hash").alias("__key"))
-        .agg(F.first("size").alias("__size"), F.floor(F.sum("taken") / F.count("*")).alias("__taken"))
-        .where("__taken > 0")
+        .agg(F.count("*").alias("__rows"), F.ceil(F.sum("taken") / F.first("size") - 0.5).cast("int").alias("__times"))
+        .where("__times > 0")
+        .withColumn("__each", F.floor(F.col("__times") / F.col("__rows")).cast("int"))
+        .withColumn("__over", F.col("__times") % F.col("__rows"))
     )
     key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
-    rows = docs.join(taken, key == F.col("__key")).withColumn(
-        "__time", F.explode(F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int")))
-    )
-    words = F.least("__size", F.col("__taken") - (F.col("__time") - 1) * F.col("__size"))
-    # Cut where words end, so that every piece is a word with the blanks before it.
-    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    part = F.array_join(F.slice(pieces, 1, words.cast("int")), "")
-    return rows.withColumn("text", F.when(words < F.col("__size"), part).otherwise(F.col("text"))).select(docs.columns)
+    every = docs.join(taken.where("__each > 0"), key == F.col("__key"))
+    every = every.withColumn("__time", F.explode(F.sequence(F.lit(1), "__each")))
+    # Only repeated rows at the edge of a shard's last block leave times over, so these are few.
+    some = docs.join(F.broadcast(taken.where("__over > 0")), key == F.col("__key"))
+    turn = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    some = some.withColumn("__turn", turn).where(F.col("__turn") <= F.col("__over"))
+    return every.select(docs.columns).unionByName(some.select(docs.columns))

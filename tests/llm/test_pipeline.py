@@ -33,3 +33,4 @@ def test_mix_takes_no_more_of_repeated_rows(documents):
     got = sum(len(r["text"].split()) for r in mixed)
     assert 0 <= wanted - got <= len(rows)
     assert max(Counter((r["doc_id"], r["source"]) for r in mixed).values()) <= 4
+    assert {r["text"] for r in mixed} <= {row[1] for row in rows}

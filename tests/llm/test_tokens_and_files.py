@@ -3,6 +3,7 @@
 All texts, pages and vectors here are made up for the tests.
 """
 
+import math
 import os
 import random
 from hashlib import sha256
@@ -119,12 +120,13 @@ def test_mix_meets_targets(documents):
         assert own[0]["source_size"] == sum(r["size"] for r in own)
     assert sum({r["source"]: r["target"] for r in got}.values()) == 1.5 * sum(r["size"] for r in got)
     assert mixing.mix_sources(documents([])).count() == 0
-    taken = {r["doc_id"]: r["taken"] for r in mixing.mix_sources(documents(rows)).collect()}
+    taken = {r["doc_id"]: r["taken"] / r["size"] for r in mixing.mix_sources(documents(rows)).collect() if r["size"]}
+    assert any(n % 1 for n in taken.values())
     texts = {}
     for r in mixing.mixed_texts(documents(rows)).collect():
         texts.setdefault(r["doc_id"], []).append(r["text"])
-    assert {i: sum(len(t.split()) for t in own) for i, own in texts.items()} == {i: n for i, n in taken.items() if n}
-    assert all(dict((r[0], r[1]) for r in rows)[i].startswith(t) for i, own in texts.items() for t in own)
+    assert {i: len(own) for i, own in texts.items()} == {i: math.ceil(n - 0.5) for i, n in taken.items() if n > 0.5}
+    assert all(dict((r[0], r[1]) for r in rows)[i] == t for i, own in texts.items() for t in own)
 
 
 def test_nearest_vectors_match_brute_force(spark):
