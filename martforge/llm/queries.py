@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import bpe, line_dedup, line_frequency, lm_scoring, mixing, near_duplicates, nearest, quality
+from martforge.llm import bpe, line_dedup, line_frequency, lm_scoring, mixing, near_duplicates, nearest, quality, toxicity
 from martforge.llm.corpus import in_fold
 from martforge.sources.tables import read_table
 
@@ -80,3 +80,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     vectors = rows.where(real).select("vec_id", whole.alias("vector"))
     return nearest.nearest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    scored = toxicity.score_toxicity(docs, labels.where(~in_fold(labels["doc_id"], 5)))
+    return scored.select(
+        "doc_id",
+        in_fold(F.col("doc_id"), 5).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
