@@ -9,20 +9,20 @@ argument.
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.expressions import round_money
+from martforge.operators.sequence import global_sequence
 from martforge.plans import contracts, curation, marts, operations, profiling, quality, refresh, reports
 from martforge.session import fresh_folder, lasting_folder
 from martforge.sources import export
+from martforge.sources.clustered import clustered_write
 from martforge.sources.tables import load_tables, read_table
 from martforge.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 # ------------------------------------------------------------------ marts
 
 
@@ -261,10 +261,15 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> Data
 
 
 def table_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Row and column counts of every warehouse table; the log has the total of all rows."""
-    summary = profiling.table_summary(load_tables(spark, folder))
-    log.info("%d rows in all tables of %s", summary.agg(F.sum("rows")).head()[0] or 0, folder)
-    return summary
+    """Row and column counts of every warehouse table; the total of all rows is printed."""
+    return _printed(profiling.table_summary(load_tables(spark, folder)))
+
+
+def _printed(summary: DataFrame) -> DataFrame:
+    """A table summary, computed once, whose grand total is printed."""
+    rows = summary.collect()
+    print(f"{len(rows)} tables, {sum(r['rows'] for r in rows):,} rows")
+    return summary.sparkSession.createDataFrame(rows, summary.schema)
 
 
 def table_row_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -467,12 +472,17 @@ def mart_build_and_test(spark: SparkSession, folder: str, root: str | None = Non
 
 def profile_warehouse(spark: SparkSession, folder: str, only: str | None = None, summary_only: bool = False,
                       history: str | None = None) -> DataFrame:
-    """Profile rows of all twelve tables (or one); a full run is appended to ``history`` with its timestamp."""
+    """Profile rows of all twelve tables, or of the one named ``only``; with ``summary_only`` the table summary instead.
+
+    A run over all tables is appended, with its summary and time, to ``history``.
+    The grand total of rows is printed.
+    """
     summary, profile = profiling.profile_warehouse(load_tables(spark, folder), only, summary_only)
+    summary = _printed(summary)
     if profile is None:
-        return spark.createDataFrame([], profiling.WAREHOUSE_PROFILE_SCHEMA)
+        return summary
     if only is None:
-        return profiling.save_profile_run(profile, history or lasting_folder(spark, "profile-history", folder))
+        return profiling.save_profile_run(profile, summary, history or lasting_folder(spark, "profile-runs", folder))
     return profile
 
 
@@ -549,3 +559,34 @@ def all_sales_incremental(spark: SparkSession, folder: str, root: str | None = N
         round_money(F.sum("SalesAmount")).alias("Revenue"),
         round_money(F.sum("GrossProfit")).alias("GrossProfit"),
     )
+
+
+#: The keys by which the sales mart is laid out for filters.
+CLUSTER_KEYS = ("DateKey", "StoreKey", "ProductKey", "CustomerKey")
+
+
+def clustered_sales_mart(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Store the sales mart so that a filter on date, store, product or customer reads few of its files, and try each.
+
+    One row per key: the middle one of its values, the mart's rows and revenue
+    with that value, the files of the mart and those that the filter read.
+    """
+    t = load_tables(spark, folder)
+    lines = marts.merge_sales(t["fact_sales"], t["fact_online_sales"])
+    mart = clustered_write(marts.all_sales(t), path or fresh_folder(spark, "clustered-mart"), CLUSTER_KEYS, keys_from=lines)
+    files, tried = mart.ranges().count(), []
+    for key in CLUSTER_KEYS:
+        values = mart.rows().select(key).where(F.col(key).isNotNull()).distinct()
+        middle = global_sequence(values, [F.asc(key)]).where(F.col("__row") == (values.count() + 1) // 2).head()
+        value = middle and middle[key]
+        tried.append(
+            mart.where(key, value).agg(F.count("*").alias("rows"), round_money(F.sum("SalesAmount")).alias("revenue")).select(
+                F.lit(key).alias("column_name"),
+                F.lit(None if value is None else str(value)).cast("string").alias("value"),
+                "rows",
+                "revenue",
+                F.lit(files).cast("bigint").alias("files"),
+                F.lit(len(mart.files_with(key, value))).cast("bigint").alias("files_read"),
+            )
+        )
+    return reduce(DataFrame.unionByName, tried)

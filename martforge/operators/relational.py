@@ -10,27 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def project_role(dim: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Pick dimension attributes and rename them for a role, e.g. CityName -> StoreCity."""
-    return dim.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def filter_nulls(df: DataFrame, column: str, keep_null: bool = False) -> DataFrame:
-    """Rows whose ``column`` is NULL (``keep_null``) or not NULL."""
-    c = F.col(column)
-    return df.where(c.isNull() if keep_null else c.isNotNull())
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One row with the table's row count (0 when empty)."""
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-
-
-def distinct_count(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Exact count of distinct non-NULL values, overall or per group."""
-    return df.groupBy(*by).agg(F.count_distinct(column).alias("distinct_values"))
-
-
 def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
     """Sort on (column, descending) pairs; NULLs go last in both directions."""
     return df.orderBy(*[F.desc_nulls_last(c) if desc else F.asc_nulls_last(c) for c, desc in keys])
@@ -67,13 +46,3 @@ def labelled_counts(frames: Mapping[str, DataFrame], label: str = "Mart", count:
         for name, df in frames.items()
     ]
     return reduce(DataFrame.unionByName, parts)
-
-
-def total_share(value: Column, partition: Sequence[str] = ()) -> Column:
-    """``value`` divided by its total over the (small, already aggregated) frame; NULL on a zero total."""
-    return F.try_divide(value, F.sum(value).over(Window.partitionBy(*partition)))
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """An empty DataFrame with ``df``'s schema."""
-    return spark.createDataFrame([], df.schema)

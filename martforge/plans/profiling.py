@@ -14,6 +14,7 @@ per-column results are one row per column, so joining them is cheap.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -375,13 +376,14 @@ def profile_warehouse(
     return summary, spark.createDataFrame(rows, WAREHOUSE_PROFILE_SCHEMA)
 
 
-def save_profile_run(profile: DataFrame, path: str) -> DataFrame:
-    """Append a profile stamped with this run's time to the Parquet table at ``path``.
+def save_profile_run(profile: DataFrame, summary: DataFrame, path: str) -> DataFrame:
+    """Append a profile and its table summary to the Parquet tables ``profile`` and ``summary`` under ``path``.
 
-    Returns the appended rows read back (without the stamp), so the profile is
-    computed once.
+    Both carry this run's time and an id of its own. Returns the appended
+    profile read back without them, so that it is computed once.
     """
-    run_ts = datetime.now().replace(microsecond=0)
-    profile.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")).write.mode("append").parquet(path)
-    saved = profile.sparkSession.read.parquet(path)
-    return saved.where(F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz")).drop("run_ts")
+    run = {"run_ts": F.lit(datetime.now()).cast("timestamp_ntz"), "run_id": F.lit(uuid.uuid4().hex)}
+    run_id = run["run_id"]
+    summary.withColumns(run).write.mode("append").parquet(f"{path}/summary")
+    profile.withColumns(run).write.mode("append").parquet(f"{path}/profile")
+    return profile.sparkSession.read.parquet(f"{path}/profile").where(F.col("run_id") == run_id).drop(*run)

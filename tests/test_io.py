@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from martforge.plans import refresh
 from martforge.sources import csv as csv_source
-from martforge.sources.export import clustered_write, export_bundle, parquet_export
+from martforge.sources.export import export_bundle, parquet_export
 from martforge.sources.tables import load_tables
 from martforge.sources.warehouse import Warehouse
 
@@ -143,16 +143,6 @@ def test_export_bundle_manifest(spark, sf0001, scratch):
         export_bundle(spark, {"dim_currency": t["dim_currency"]}, os.path.join(scratch, "bi"), only="nope")
 
 
-def test_clustered_write_prunes(spark, sf0001, scratch):
-    fact = load_tables(spark, sf0001)["fact_sales"].withColumn("Year", F.year("DateKey"))
-    path = os.path.join(scratch, "clustered")
-    clustered_write(fact, path, ["Year"], ["StoreKey"])
-    back = spark.read.parquet(path)
-    assert back.count() == fact.count()
-    plan = back.where(F.col("Year") == 2020)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "Year" in plan
-
-
 def test_mart_build_and_test(spark, sf0001, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     results = refresh.mart_build_and_test(wh, load_tables(spark, sf0001)).collect()

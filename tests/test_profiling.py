@@ -7,8 +7,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from martforge import jobs
 from martforge.plans import profiling
-from martforge.sources.tables import load_tables
+from martforge.sources.tables import SOURCE_TABLES, load_tables, table_path
 
 
 def _pct(count: int, rows: int) -> float | None:
@@ -150,6 +151,23 @@ def test_summary_share_and_warehouse_profile(spark, sf0001):
     assert {r["table_name"] for r in profile.collect()} == {"dim_channel"}
 
 
+def test_runs_are_kept_apart_with_their_summaries(spark, scratch, capsys):
+    # Made-up tables, one row each but for the channels.
+    folder = os.path.join(scratch, "tables")
+    for name in SOURCE_TABLES:
+        spark.range(3 if name == "dim_channel" else 1).write.parquet(table_path(folder, name))
+    history = os.path.join(scratch, "runs")
+    first = jobs.profile_warehouse(spark, folder, history=history).collect()
+    second = jobs.profile_warehouse(spark, folder, history=history).collect()
+    assert sorted(r["table_name"] for r in first) == sorted(r["table_name"] for r in second) == sorted(SOURCE_TABLES)
+    assert spark.read.parquet(f"{history}/profile").select("run_id").distinct().count() == 2
+    assert spark.read.parquet(f"{history}/summary").groupBy("run_id").sum("rows").collect()[0][1] == 14
+    capsys.readouterr()
+    only = jobs.profile_warehouse(spark, folder, summary_only=True, history=history).collect()
+    assert {r["table_name"]: r["rows"] for r in only}["dim_channel"] == 3 and len(only) == 12
+    assert "12 tables, 14 rows" in capsys.readouterr().out
+
+
 def test_hll_sketch_exact_when_small_and_close_when_large(spark):
     from pyspark.sql import functions as F
 
