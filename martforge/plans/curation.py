@@ -3,7 +3,7 @@
 Source extracts repeat rows (re-sent batches) and deliver corrected versions
 of a key in later batches. These jobs measure that and keep the latest
 version of each key. Picking the latest version is an aggregate
-(``max_by`` over the ordering), not a window: it combines map-side, so a key
+(the greatest row), not a window: it combines map-side, so a key
 delivered a million times is reduced on every task before any shuffle.
 """
 
@@ -29,10 +29,10 @@ def latest_version(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     the same rows give the same result however often and in whatever groups
     they arrive.
     """
-    others = [c for c in df.columns if c != key]
-    rank = F.struct(*[F.col(c) for c in [*order, *(c for c in others if c not in order)]])
-    best = F.max_by(F.struct(*[F.col(c) for c in others]), rank).alias("__row")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)
+    others = [*order, *(c for c in df.columns if c != key and c not in order)]
+    # The greatest row by all of its columns, the ordering ones first.
+    best = F.max(F.struct(*others)).alias("__row")
+    return df.groupBy(key).agg(best).select(*[F.col(c if c == key else f"__row.{c}").alias(c) for c in df.columns])
 
 
 def upsert_latest(warehouse: Warehouse, table: str, batch: DataFrame, key: str,
@@ -41,14 +41,10 @@ def upsert_latest(warehouse: Warehouse, table: str, batch: DataFrame, key: str,
 
     Reapplying a batch changes nothing, and the outcome does not depend on how
     batches are grouped into runs, because the latest version of a union is the
-    latest of the latest versions. Returns the new current table.
+    latest of the latest versions. Only the buckets of keys that the batch
+    touches are written anew. Returns the new current table.
     """
-    incoming = batch.select(*batch.columns)
-    merged = incoming
-    if warehouse.exists(table):
-        stored = warehouse.read(table)
-        merged = stored.unionByName(incoming)
-    warehouse.write(table, latest_version(merged, key, order))
+    warehouse.merge_by_key(table, batch, key, lambda rows: latest_version(rows, key, order))
     return warehouse.read(table)
 
 

@@ -8,6 +8,10 @@ version that has the marker. So a stopped write is never visible: readers see
 the previous table, or no table if none was ever completed. Nothing is
 deleted; earlier versions stay until an operator removes them.
 
+A table that is changed by key can be stored in buckets instead. Its versions
+are then lists of where each bucket's rows lie, so a change writes the buckets
+that it touches and a new list, and all other files stay in place.
+
 The root is any Hadoop-compatible path (a shared folder on a cluster).
 """
 
@@ -16,13 +20,18 @@ from __future__ import annotations
 import time
 import uuid
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION_PREFIX = "version-"
 _MARKER = "_SUCCESS"
+_LIST_SUFFIX = "-buckets"
+
+
+def _new_version() -> str:
+    return f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
 class Warehouse:
@@ -79,8 +88,49 @@ class Warehouse:
         folder = self.current(name)
         if folder is None:
             raise KeyError(f"no stored table {name!r} under {self.root}")
+        if folder.endswith(_LIST_SUFFIX):
+            return self.spark.read.parquet(*[place for _, place in self._buckets(name)[1].items()])
         return self.spark.read.parquet(folder)
 
+    def _buckets(self, name: str) -> tuple[int, dict[int, str]]:
+        """Into how many buckets a table is cut, and the folder of each that has rows; none if it is not."""
+        folder = self.current(name)
+        if folder is None or not folder.endswith(_LIST_SUFFIX):
+            return 0, {}
+        rows = self.spark.read.parquet(folder).collect()
+        return rows[0]["buckets"], {r["bucket"]: f"{self.table_folder(name)}/{r['place']}" for r in rows}
+
+    def merge_by_key(self, name: str, batch: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame], buckets: int = 64) -> int:
+        """Replace the rows of the buckets that ``batch`` touches by ``merge`` of their rows and the batch's; returns rows written.
+
+        A row's bucket follows from ``key``, whose values ``merge`` must keep
+        apart: it may only look at rows of equal keys. A new table is cut into
+        ``buckets``; a table stored whole is cut at its first merge.
+        """
+        known, places = self._buckets(name)
+        bucket = F.pmod(F.xxhash64(key), F.lit(known or buckets)).cast("int")
+        rows = batch
+        if known:
+            touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+            held = [place for k, place in sorted(places.items()) if k in touched]
+            if held:
+                rows = self.spark.read.parquet(*held).unionByName(batch)
+        elif self.exists(name):
+            rows = self.read(name).unionByName(batch)
+        place, written = f"rows-{uuid.uuid4().hex}", Observation(f"merge-{uuid.uuid4().hex}")
+        merged = merge(rows).withColumn("__bucket", bucket).repartitionById(known or buckets, "__bucket")
+        merged.observe(written, F.count(F.lit(1)).alias("rows"), F.collect_set("__bucket").alias("buckets")).write.parquet(
+            f"{self.table_folder(name)}/{place}", partitionBy="__bucket"
+        )
+        now = {k: p.removeprefix(f"{self.table_folder(name)}/") for k, p in places.items()}
+        now |= {k: f"{place}/__bucket={k}" for k in written.get["buckets"]}
+        if not now:
+            return self.write(name, batch)
+        version = f"{self.table_folder(name)}/{_new_version()}{_LIST_SUFFIX}"
+        entries = [(k, known or buckets, p) for k, p in sorted(now.items())]
+        self.spark.createDataFrame(entries, "bucket int, buckets int, place string").coalesce(1).write.parquet(version)
+        return int(written.get["rows"])
+
     def row_count(self, name: str) -> int:
         """Rows of the current version; 0 when the table is missing."""
         return self.read(name).count() if self.exists(name) else 0
@@ -91,7 +141,7 @@ class Warehouse:
         The rows are counted while they are written, without reading them back.
         Readers that filter on a column of ``partition_by`` read only its folders.
         """
-        version = f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        version = _new_version()
         folder = f"{self.table_folder(name)}/{version}"
         written = Observation(f"write-{name}-{version}")
         df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(

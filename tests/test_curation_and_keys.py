@@ -4,6 +4,7 @@ import os
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from martforge.operators.keys import assign_surrogate_keys
@@ -58,6 +59,46 @@ def test_upsert_laws(spark, sf001, scratch):
     assert len(two_runs.versions("t")) == 3
 
 
+def _files(warehouse, name):
+    return set(warehouse.read(name).inputFiles())
+
+
+def test_upsert_leaves_other_buckets_in_place(spark, scratch):
+    # Made-up lines of 500 keys and corrections of one of them.
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    columns = "k int, v string, ETLLoadID int, UpdateDate timestamp_ntz, LoadDate timestamp_ntz"
+    lines = spark.createDataFrame([(k, "old", 1, None, None) for k in [*range(500), None]], columns)
+    curation.upsert_latest(wh, "t", lines, "k")
+    before = _files(wh, "t")
+    changed = curation.upsert_latest(wh, "t", spark.createDataFrame([(7, "new", 2, None, None), (7, "older", 0, None, None)], columns), "k")
+    assert {r["k"]: r["v"] for r in changed.collect()} == {k: "old" for k in [*range(500), None]} | {7: "new"}
+    assert len(before - _files(wh, "t")) == len(_files(wh, "t") - before) == 1 < len(before)
+
+
+def test_stopped_upsert_stays_invisible(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    columns = "k int, v string, ETLLoadID int, UpdateDate timestamp_ntz, LoadDate timestamp_ntz"
+    curation.upsert_latest(wh, "t", spark.createDataFrame([(1, "a", 1, None, None)], columns), "k")
+
+    def stopped(rows):
+        return rows.withColumn("v", F.when(F.col("k") == 2, F.raise_error(F.lit("stopped"))).otherwise(F.lit("half")))
+
+    with pytest.raises(Exception, match="stopped"):
+        wh.merge_by_key("t", spark.createDataFrame([(k, "b", 2, None, None) for k in (1, 2, 3)], columns), "k", stopped)
+    assert [(r["k"], r["v"]) for r in wh.read("t").collect()] == [(1, "a")]
+
+
+def test_upsert_into_a_whole_table_and_of_nothing(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    columns = "k int, v string, ETLLoadID int, UpdateDate timestamp_ntz, LoadDate timestamp_ntz"
+    empty = spark.createDataFrame([], columns)
+    assert curation.upsert_latest(wh, "e", empty, "k").collect() == []
+    wh.write("t", spark.createDataFrame([(1, "a", 1, None, None), (2, "b", 1, None, None)], columns))
+    curation.upsert_latest(wh, "t", empty, "k")
+    got = curation.upsert_latest(wh, "t", spark.createDataFrame([(2, "c", 2, None, None)], columns), "k")
+    assert sorted((r["k"], r["v"]) for r in got.collect()) == [(1, "a"), (2, "c")]
+
+
 def test_latest_version_nulls_earliest(spark):
     # Made-up versions of two keys; a NULL UpdateDate ranks below any date.
     rows = [
