@@ -56,18 +56,48 @@ def _definitions() -> dict[str, tuple[list[tuple[str, Column]], Column]]:
     return {name: (partials, final.alias(name)) for name, (partials, final) in defs.items()}
 
 
+def _partials(measures: Sequence[str]) -> dict[str, Column]:
+    """The aggregates, by alias, that these measures need."""
+    defs = _definitions()
+    unknown = [m for m in measures if m not in defs]
+    if unknown:
+        raise ValueError(f"unknown measures {unknown}; known: {list(MEASURE_NAMES)}")
+    return {alias: agg for m in measures for alias, agg in defs[m][0]}
+
+
+def finals(measures: Sequence[str]) -> list[Column]:
+    """The measures from their aggregates."""
+    return [_definitions()[m][1] for m in measures]
+
+
 def grouped_measures(sales: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Group sales lines by ``by`` (NULL keys form their own group) and compute ``measures``.
 
     An empty ``by`` gives one row over all lines.
     """
-    defs = _definitions()
-    unknown = [m for m in measures if m not in defs]
-    if unknown:
-        raise ValueError(f"unknown measures {unknown}; known: {list(MEASURE_NAMES)}")
-    partials: dict[str, Column] = {}
-    for m in measures:
-        for alias, agg in defs[m][0]:
-            partials[alias] = agg
-    aggregated = sales.groupBy(*by).agg(*[agg.alias(alias) for alias, agg in partials.items()])
-    return aggregated.select(*by, *[defs[m][1] for m in measures])
+    aggregated = sales.groupBy(*by).agg(*[agg.alias(alias) for alias, agg in _partials(measures).items()])
+    return aggregated.select(*by, *finals(measures))
+
+
+def grouped_in_one_scan(sales: DataFrame, groups: Sequence[Sequence[str]], measures: Sequence[str]) -> DataFrame:
+    """``measures`` for several groupings at once, from one pass over the lines.
+
+    Lines are first added up by all grouping attributes and the store. These
+    sums are then merged for every grouping, so the lines themselves are neither
+    read nor sent again. Returns ``grouping``, the place of each row's grouping
+    in ``groups``, the attributes (NULL where the grouping lacks them) and the
+    measures.
+    """
+    by = list(dict.fromkeys(c for group in groups for c in group))
+    partials = _partials(measures)
+    stores = partials.pop("__stores", None)
+    fine = sales.groupBy(*by, "StoreKey").agg(*[agg.alias(alias) for alias, agg in partials.items()])
+    merged = [F.sum(alias).alias(alias) for alias in partials]
+    if stores is not None:
+        merged.append(stores.alias("__stores"))
+    # An attribute's bit is set where a grouping lacks it.
+    ids = [sum(1 << k for k, c in enumerate(reversed(by)) if c not in group) for group in groups]
+    sets = [[F.col(c) for c in group] for group in groups]
+    rows = fine.groupingSets(sets, *map(F.col, by)).agg(F.grouping_id().alias("__id"), *merged)
+    place = F.array_position(F.array(*map(F.lit, ids)), F.col("__id").cast("int")) - 1
+    return rows.select(place.cast("int").alias("grouping"), *by, *finals(measures))

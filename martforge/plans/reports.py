@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.expressions import divide_round, round_money, year_month_label, zero_if_null
-from martforge.functions.measures import grouped_measures
+from martforge.functions.measures import MEASURE_NAMES, grouped_in_one_scan, grouped_measures
 from martforge.operators.lookups import lookup, plan_lookups
 from martforge.operators.relational import sort_rows, top_k, top_k_per_group
 from martforge.operators.sequence import global_sequence
@@ -507,22 +507,40 @@ ANALYSIS_COLUMNS = (
 )
 
 
+#: The six main reports: what each groups by, its measures, whether revenue orders it, and how many rows it has at most.
+_MAIN_REPORTS = {
+    "revenue_by_year": (["CalendarYear"], MEASURES_FULL, False, None),
+    "revenue_by_channel": (["ChannelName"], ("Revenue", "GrossProfit", "AvgMarginPct", "Transactions"), True, None),
+    "revenue_by_category": (["ProductCategoryName"], ("Revenue", "GrossProfit", "AvgMarginPct", "UnitsSold"), True, None),
+    "top_countries": (["StoreCountry"], ("Revenue", "GrossProfit", "AvgMarginPct", "Stores"), True, 15),
+    "monthly_revenue": (["CalendarYear", "CalendarMonth"], ("Revenue",), False, None),
+    "top_products": (["ProductName", "BrandName", "ProductCategoryName"], ("Revenue", "AvgMarginPct", "UnitsSold"), True, 10),
+}
+
+
 def sales_analysis(sales: DataFrame) -> DataFrame:
     """The six main sales reports as one table, each row with its report's name and its position there.
 
-    Rows with equal revenue share a position in the reports that are ordered by it. Columns that a report lacks are NULL.
+    All are answered from one pass over the lines. Rows with equal revenue share a position in the reports that are
+    ordered by it. Columns that a report lacks are NULL.
     """
-    by_revenue = [F.desc("Revenue")]
-    parts = {
-        "revenue_by_year": (revenue_by_year(sales), [F.asc_nulls_last("CalendarYear")]),
-        "revenue_by_channel": (revenue_by_channel(sales), by_revenue),
-        "revenue_by_category": (revenue_by_category(sales), by_revenue),
-        "top_countries": (top_countries(sales), by_revenue),
-        "monthly_revenue": (monthly_revenue(sales), [F.asc_nulls_last("CalendarYear"), F.asc_nulls_last("CalendarMonth")]),
-        "top_products": (top_products(sales), by_revenue),
-    }
-    placed = [
-        rows.withColumn("report", F.lit(name)).withColumn("position", F.rank().over(Window.partitionBy("report").orderBy(*order)))
-        for name, (rows, order) in parts.items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), placed).select(*ANALYSIS_COLUMNS)
+    names = list(_MAIN_REPORTS)
+    rows = grouped_in_one_scan(sales, [_MAIN_REPORTS[n][0] for n in names], MEASURE_NAMES)
+    rows = rows.withColumn("report", F.element_at(F.array(*map(F.lit, names)), F.col("grouping") + 1))
+    # Groups without a name are no candidates for the highest revenue.
+    rows = rows.where("report != 'top_countries' or StoreCountry is not null").where("report != 'top_products' or ProductName is not null")
+    by_revenue = F.when(F.col("report").isin(*[n for n in names if _MAIN_REPORTS[n][2]]), F.col("Revenue"))
+    most = F.coalesce(*[F.when(F.col("report") == n, limit) for n, (_, _, _, limit) in _MAIN_REPORTS.items() if limit])
+    order = [by_revenue.desc(), *[F.asc_nulls_last(F.when(by_revenue.isNull(), F.col(c))) for c in ("CalendarYear", "CalendarMonth")]]
+    ties = [F.asc_nulls_last(c) for c in ("StoreCountry", "ProductName", "BrandName", "ProductCategoryName")]
+    within = Window.partitionBy("report")
+    placed = rows.withColumn("position", F.rank().over(within.orderBy(*order))).withColumn(
+        "__row", F.row_number().over(within.orderBy(*order, *ties))
+    )
+    label = F.when(F.col("report") == "monthly_revenue", year_month_label("CalendarYear", "CalendarMonth"))
+    kept = {m: [n for n in names if m in _MAIN_REPORTS[n][1]] for m in MEASURE_NAMES}
+    return (
+        placed.where(most.isNull() | (F.col("__row") <= most))
+        .withColumns({m: F.when(F.col("report").isin(*reports), F.col(m)) for m, reports in kept.items()} | {"YearMonth": label})
+        .select(*ANALYSIS_COLUMNS)
+    )

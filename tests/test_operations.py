@@ -114,3 +114,14 @@ def test_analysis_holds_every_report(spark, odd):
         own = sorted((r for r in rows if r["report"] == name), key=lambda r: r["position"])
         assert {tuple(r[c] for c in report.columns) for r in own} == {tuple(r) for r in report.collect()}
         assert own[0]["position"] == 1 and all(b["position"] in (a["position"], k) for k, (a, b) in enumerate(zip(own, own[1:]), 2))
+
+
+def test_all_reports_come_from_one_scan_in_their_order(spark, odd):
+    mart = jobs.all_sales_mart(spark, odd).cache()
+    got = reports.sales_analysis(mart)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("InMemoryRelation") == 1
+    rows = got.collect()
+    for name in ("revenue_by_year", "revenue_by_channel", "revenue_by_category", "top_countries", "monthly_revenue", "top_products"):
+        own = sorted((r for r in rows if r["report"] == name), key=lambda r: r["position"])
+        assert [r["Revenue"] for r in own] == [r["Revenue"] for r in getattr(reports, name)(mart).collect()], name
+    mart.unpersist()
