@@ -4,7 +4,8 @@ A text is normalised and split into words. Greedy longest match proposes the
 tokens of each new word. The proposal is what merging by rank gives exactly if
 that holds for every two neighbours, so array operations check all neighbouring
 pairs of many words at once, and only words with a failing pair are merged step
-by step. Known words come from a table that each task keeps.
+by step, many words in each step. Known words come from a table that each task
+keeps.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
+from heapq import heapify, heappop, heappush
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import regex
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer
@@ -26,11 +29,13 @@ from tokenizers.pre_tokenizers import Split
 
 #: Words whose tokens a task remembers.
 KNOWN = 200_000
+#: Letters up to which words are merged together.
+SHORT = 64
 #: Texts whose new words are checked together.
 TOGETHER = 128
 #: Blocks on which all versions of Unicode agree, and Python with the tokenizers library.
 _SETTLED = re.compile("[\x00-\x1b\x20-\u0557\u2010-\u2027\u2030-\u205e\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]*")
-_NEVER = 1 << 40
+_NEVER = 1 << 30
 
 
 class WordBpe:
@@ -42,7 +47,6 @@ class WordBpe:
         self.ids: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"] or ""
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.longest = max(map(len, self.ids))
         library = Tokenizer.from_str(definition)
         self._normal = library.normalizer.normalize_str
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
@@ -55,7 +59,6 @@ class WordBpe:
         self.letter_of = _byte_letters()
 
         pairs = [m if isinstance(m, list) else m.split(" ", 1) for m in model["merges"]]
-        self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
         n = max(*self.ids.values(), *self.added.values()) + 1
         # When a token is made, and of which two; single letters are there from the start.
         self.made, self.left, self.right = np.full(n, -1, np.int64), np.full(n, -1), np.full(n, -1)
@@ -64,9 +67,28 @@ class WordBpe:
             left, right, whole = self.ids[a], self.ids[b], self.ids[a + b]
             self.made[whole], self.left[whole], self.right[whole] = rank, left, right
             keys[rank] = left * n + right
+        self._rank_of = dict(zip(keys.tolist(), range(len(keys))))
         self._width, self._by_key = n, np.argsort(keys)
         self._keys = keys[self._by_key]
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._whole = np.array([self.ids[a + b] for a, b in pairs], np.int64)
+        # Tokens as they stand in words that each end in a line feed.
+        self._size, self._longest = np.zeros(n, np.int64), Automaton()
+        for token, i in self.ids.items():
+            spelled = token.removesuffix(self.end) + "\n" if self.end and token.endswith(self.end) else token
+            self._size[i] = len(spelled)
+            self._longest.add_word(spelled, i)
+        self._longest.make_automaton()
+        # The tokens of single letters, inside a word and at its end.
+        letters = self.letter_of.values()
+        self._letter = np.zeros((2, max(map(ord, letters)) + 1), np.int64)
+        for letter in letters:
+            self._letter[:, ord(letter)] = self.ids[letter], self.ids[letter + self.end]
+        self._forget()
+
+    def _forget(self) -> None:
+        #: The place of each known word; a word's tokens stand in _tokens from _start on.
+        self._known: dict[str, int] = {}
+        self._tokens, self._start = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def words(self, text: str) -> Iterator[str]:
         """The text's words, added tokens among them as they are."""
@@ -88,39 +110,45 @@ class WordBpe:
         texts = iter(texts)
         while some := [list(self.words(text)) for text in islice(texts, TOGETHER)]:
             if len(self._known) > KNOWN:
-                self._known.clear()
+                self._forget()
             self._learn(sorted(word for word in set().union(*some) if word not in self._known))
-            for own in some:
-                yield np.fromiter(chain.from_iterable(map(self._known.__getitem__, own)), np.int32)
+            places = np.fromiter(map(self._known.__getitem__, chain.from_iterable(some)), np.int64)
+            start = self._start[places]
+            ends = np.cumsum(self._start[places + 1] - start)
+            before = np.append(0, ends)
+            tokens = self._tokens[np.repeat(start - before[:-1], np.diff(before)) + np.arange(before[-1])]
+            yield from np.split(tokens, before[np.cumsum([len(own) for own in some])[:-1]])
 
     def _learn(self, new: list[str]) -> None:
+        if not new:
+            return
         spelled = [word.encode().decode("latin-1").translate(self.letter_of) for word in new]
-        proposed = [self._longest_match(word) for word in spelled]
-        flat = np.fromiter((i for tokens in proposed for i in tokens), np.int64)
-        owner = np.repeat(np.arange(len(new)), [len(tokens) for tokens in proposed])
+        flat, owner, fails = self._longest_matches(spelled)
         inside = owner[1:] == owner[:-1]
-        fails = np.zeros(len(new), bool)
         fails[owner[1:][inside][~self.fitting(flat[:-1][inside], flat[1:][inside])]] = True
-        for word, letters, tokens, wrong in zip(new, spelled, proposed, fails.tolist(), strict=True):
-            if word in self.added:
-                self._known[word] = (self.added[word],)
-            else:
-                self._known[word] = self.merged(letters) if wrong else tuple(tokens)
-
-    def _longest_match(self, letters: str) -> list[int]:
-        """From the left, the longest token at each place; only the last may carry the word's end."""
-        out, at, n = [], 0, len(letters)
-        while at < n:
-            whole = self.ids.get(letters[at:] + self.end) if n - at <= self.longest else None
-            if whole is not None:
-                out.append(whole)
-                break
-            stop = min(n - 1, at + self.longest)
-            while (token := self.ids.get(letters[at:stop])) is None:
-                stop -= 1
-            out.append(token)
-            at = stop
-        return out
+        others: dict[int, Sequence[int]] = {k: [self.added[word]] for k, word in enumerate(new) if word in self.added}
+        fails[list(others)] = True
+        short = [k for k in np.flatnonzero(fails).tolist() if k not in others and len(spelled[k]) <= SHORT]
+        others |= zip(short, self._merged_together([spelled[k] for k in short]), strict=True)
+        others |= {k: self.merged(spelled[k]) for k in np.flatnonzero(fails).tolist() if k not in others}
+        # The tokens of all words, in the order of the words.
+        right = ~fails[owner]
+        owner = np.append(owner[right], np.repeat([*others], [len(tokens) for tokens in others.values()]).astype(np.int64))
+        flat = np.append(flat[right], np.fromiter(chain.from_iterable(others.values()), np.int64))
+        self._tokens = np.append(self._tokens, flat[np.argsort(owner, kind="stable")].astype(np.int32))
+        self._start = np.append(self._start, self._start[-1] + np.cumsum(np.bincount(owner, minlength=len(new))))
+        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
+
+    def _longest_matches(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From the left, the longest token at each place of all words; their words; and which words they don't fill.
+
+        A word isn't filled where the last letters are only a token inside of words.
+        """
+        found = list(self._longest.iter_long("\n".join(words) + "\n"))
+        tokens = np.fromiter((token for _, token in found), np.int64, len(found))
+        size = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        owner = np.searchsorted(np.cumsum(size), np.fromiter((end for end, _ in found), np.int64, len(found)), side="right")
+        return tokens, owner, np.bincount(owner, self._size[tokens], len(words)) != size
 
     def fitting(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging by rank leaves the border between two neighbouring tokens alone, for many pairs at once.
@@ -134,9 +162,7 @@ class WordBpe:
         a, b = left.copy(), right.copy()
         until_a, until_b = np.full(len(a), _NEVER), np.full(len(a), _NEVER)
         while len(open_):
-            key = a * self._width + b
-            at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
-            rank = np.where(self._keys[at] == key, self._by_key[at], _NEVER)
+            rank = self._ranks(a, b)
             # Of equal merges the left one goes first.
             crossed = (rank < until_a) & (rank <= until_b) & (rank < _NEVER)
             fits[open_[crossed]] = False
@@ -148,19 +174,71 @@ class WordBpe:
             open_, a, b, until_a, until_b = (x[goes_on] for x in (open_, a, b, until_a, until_b))
         return fits
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left * self._width + right
+        at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
+        return np.where(self._keys[at] == key, self._by_key[at], _NEVER)
+
+    def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all letters, and where each word begins."""
+        code = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        ends = np.cumsum([len(word) for word in words])
+        tokens = self._letter[0][code]
+        tokens[ends - 1] = self._letter[1][code[ends - 1]]
+        return tokens, np.append(0, ends[:-1])
+
+    def _merged_together(self, words: list[str]) -> list[list[int]]:
+        """Tokens of many words by merging neighbours, one merge of each word at a time."""
+        out: list[list[int]] = [[]] * len(words)
+        if not words:
+            return out
+        tokens, start = self._letters(words)
+        word = np.arange(len(words))
+        while len(word):
+            rank = np.append(self._ranks(tokens[:-1], tokens[1:]), _NEVER)
+            rank[start[1:] - 1] = _NEVER
+            # Lowest rank first, then the leftmost.
+            best = np.minimum.reduceat(rank * len(rank) + np.arange(len(rank)), start)
+            at, goes_on = best % len(rank), best // len(rank) < _NEVER
+            size = np.diff(np.append(start, len(tokens)))
+            for k, a, n in zip(word[~goes_on].tolist(), start[~goes_on].tolist(), size[~goes_on].tolist(), strict=True):
+                out[k] = tokens[a : a + n].tolist()
+            at = at[goes_on]
+            tokens[at] = self._whole[rank[at]]
+            stays = np.repeat(goes_on, size)
+            stays[at + 1] = False
+            tokens, word, size = tokens[stays], word[goes_on], size[goes_on] - 1
+            start = np.cumsum(size) - size
+        return out
+
     def merged(self, letters: str) -> tuple[int, ...]:
-        """Tokens of a word by merging its neighbours, lowest rank and leftmost first."""
-        parts, rank_of = [*letters[:-1], letters[-1] + self.end], self.ranks.get
-        ranks = [rank_of(pair, _NEVER) for pair in zip(parts, parts[1:])]
-        while ranks and (rank := min(ranks)) < _NEVER:
-            at = ranks.index(rank)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), _NEVER)
-            if at < len(ranks):
-                ranks[at] = rank_of((parts[at], parts[at + 1]), _NEVER)
-        return tuple(self.ids[part] for part in parts)
+        """Tokens of a long word by merging its neighbours, lowest rank and leftmost first, from a heap of merges."""
+        tokens = self._letters([letters])[0]
+        ranks = self._ranks(tokens[:-1], tokens[1:]).tolist()
+        tokens, n = tokens.tolist(), len(tokens)
+        after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
+        heap = [(rank, at) for at, rank in enumerate(ranks) if rank < _NEVER]
+        heapify(heap)
+        ranks.append(_NEVER)
+        while heap:
+            rank, at = heappop(heap)
+            if ranks[at] != rank:
+                continue
+            gone = after[at]
+            tokens[at], after[at] = int(self._whole[rank]), after[gone]
+            tokens[gone], ranks[gone] = -1, _NEVER
+            if after[at] < n:
+                before[after[at]] = at
+            for left in (before[at], at):
+                right = after[left] if left >= 0 else n
+                if left < 0 or right >= n:
+                    if left >= 0:
+                        ranks[left] = _NEVER
+                    continue
+                ranks[left] = self._rank_of.get(tokens[left] * self._width + tokens[right], _NEVER)
+                if ranks[left] < _NEVER:
+                    heappush(heap, (ranks[left], left))
+        return tuple(token for token in tokens if token >= 0)
 
 
 @cache

@@ -151,3 +151,14 @@ def test_nearest_vectors_of_a_repeated_id_come_from_other_cells(spark):
     table = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
     got = nearest.nearest(table, F.col("vec_id") == 50, pivots=11).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [(50, i, i, 0) for i in range(1, 6)]
+
+
+def test_very_long_words_as_the_library_does():
+    draw = random.Random(10)
+    library = Tokenizer.from_file(_vocabulary())
+    library.no_truncation()
+    coder = bpe.WordBpe(open(_vocabulary(), encoding="utf-8").read())
+    texts = ["".join(draw.choice("etaoinshrdlé") for _ in range(n)) for n in (bpe.SHORT - 1, bpe.SHORT, bpe.SHORT + 1, 700, 40_000)]
+    texts += ["a" * 5000, "the" * 900, "", "a"]
+    for text, ids in zip(texts, coder.encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
