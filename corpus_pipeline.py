@@ -17,6 +17,9 @@ from martforge.llm import bpe, line_dedup, mixing, near_duplicates, quality
 from martforge.llm.corpus import new_folder, stored
 from martforge.sources.tables import read_table
 
+#: Documents that may be sent to all workers at once, at about 50 bytes each.
+MOST_SENT = 2_000_000
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -37,6 +40,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     groups = near_duplicates.near_duplicates(docs).groupBy("doc_id")
     found = stored(groups.agg(F.bool_and("kept").alias("stays"), F.count("*").alias("rows")).where("not stays or rows > 1"))
     found = found.where("doc_id is not null")
+    if found.count() <= MOST_SENT:
+        # Then the texts stay where they are.
+        found = F.broadcast(found)
     single = docs.join(found, "doc_id", "left_anti")
     repeated = docs.join(found.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return single.unionByName(repeated).select(docs.columns)
