@@ -184,7 +184,8 @@ class WordBpe:
         code = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         ends = np.cumsum([len(word) for word in words])
         tokens = self._letter[0][code]
-        tokens[ends - 1] = self._letter[1][code[ends - 1]]
+        if self.end:
+            tokens[ends - 1] = self._letter[1][code[ends - 1]]
         return tokens, np.append(0, ends[:-1])
 
     def _merged_together(self, words: list[str]) -> list[list[int]]:
