@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.expressions import round_money
+from martforge.operators.key_sets import key_sets, merge_key_sets
 from martforge.operators.sequence import global_sequence
 from martforge.plans import contracts, curation, marts, operations, profiling, quality, refresh, reports
 from martforge.session import fresh_folder, lasting_folder
@@ -218,6 +219,20 @@ def distinct_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.distinct_customers_by_year(_lines(spark, folder, "date", online_only=True))
 
 
+def distinct_customers_by_period(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Buying customers of every month, quarter and year of online sales, from stored sets of each month's customers.
+
+    With ``root``, the lines in ``folder`` are added to the sets that are stored there: a load batch counts
+    without the earlier ones being read, and counts once however often it is added.
+    """
+    warehouse = Warehouse(spark, root or fresh_folder(spark, "customer-sets"))
+    sets = key_sets(_lines(spark, folder, "date", online_only=True), reports.PERIODS, "CustomerKey")
+    if warehouse.exists("customer_sets"):
+        sets = merge_key_sets(warehouse.read("customer_sets").unionByName(sets), reports.PERIODS)
+    warehouse.write("customer_sets", sets)
+    return reports.distinct_customers_by_period(warehouse.read("customer_sets"))
+
+
 def active_stores_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Selling stores per year and sales source."""
     return reports.active_stores_by_year(_lines(spark, folder, "date"))

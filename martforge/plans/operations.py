@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.expressions import divide_round, gross_profit, margin_hundredths, round_money
-from martforge.plans.marts import FALLBACK_CHANNEL_NAME
+from martforge.plans.marts import FALLBACK_CHANNEL_NAME, ONLINE_SOURCE
 
 
 def _months(dim_date: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def sales_vs_quota(sales: DataFrame, quotas: DataFrame, dim_date: DataFrame, dim
 
     Scenarios restate the same targets, so the month's revenue stands beside each of them. Months with
     sales and no quota have one row without a scenario. ``sales`` are merged lines, where an unknown
-    channel counts as online; so it does for quotas.
+    channel counts as online; so it does for quotas. Online lines are online whatever the channels say.
     """
     names = dim_channel.select("ChannelKey", "ChannelName")
     month = ["StoreKey", "ChannelName", "CalendarYear", "CalendarMonth"]
@@ -189,15 +189,15 @@ def sales_vs_quota(sales: DataFrame, quotas: DataFrame, dim_date: DataFrame, dim
     def by_month(rows: DataFrame, amount: str, total: str, *more: str) -> DataFrame:
         # Reduced to days first, so that few rows meet the calendar and the channels.
         return (
-            rows.groupBy("StoreKey", "ChannelKey", "DateKey", *more).agg(F.sum(amount).alias(total))
+            rows.groupBy("StoreKey", "ChannelKey", "online", "DateKey", *more).agg(F.sum(amount).alias(total))
             .join(_months(dim_date), F.col("DateKey") == F.col("__date"), "left")
             .join(names, "ChannelKey", "left")
-            .withColumn("ChannelName", F.coalesce("ChannelName", F.lit(FALLBACK_CHANNEL_NAME)))
+            .withColumn("ChannelName", F.coalesce(F.when(~F.col("online"), F.col("ChannelName")), F.lit(FALLBACK_CHANNEL_NAME)))
             .groupBy(*month, *more).agg(F.sum(total).cast("decimal(29,4)").alias(total))
         )
 
-    actual = by_month(sales, "SalesAmount", "revenue")
-    target = by_month(quotas, "SalesAmountQuota", "quota", "ScenarioKey")
+    actual = by_month(sales.withColumn("online", F.col("SaleSource") == ONLINE_SOURCE), "SalesAmount", "revenue")
+    target = by_month(quotas.withColumn("online", F.lit(False)), "SalesAmountQuota", "quota", "ScenarioKey")
     both = _full_match(actual, target, month).withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("decimal(29,4)")))
     return both.select(
         *month,

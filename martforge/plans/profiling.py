@@ -8,6 +8,9 @@ A profile costs two passes over the table however many columns it has:
    text pairs, combined map-side, which yields exact distinct counts and the
    most frequent values.
 
+Which columns hold few values, and how often each of them occurs, takes less:
+``few_value_counts`` shuffles a bounded number of values for each task.
+
 Spark reuses the value-count exchange for both of its consumers, and all the
 per-column results are one row per column, so joining them is cheap.
 """
@@ -15,12 +18,14 @@ per-column results are one row per column, so joining them is cheap.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,6 +143,46 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return _value_counts_with_nulls(df, columns).where(F.col("value").isNotNull())
 
 
+VALUE_COUNTS_SCHEMA = "column_name string, value string, value_count bigint"
+
+
+def few_value_counts(df: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
+    """(column_name, value, value_count) of the columns, exact for those with at most ``limit`` distinct values.
+
+    NULL is a value of its own here, beyond the limit. A task stops counting a
+    column once it has met more values than that, and passes on just enough of
+    them to show it. So however many values a column has, a task shuffles no
+    more than ``limit`` + 2 of them. Such a column comes out with more than
+    ``limit`` values, whose counts mean nothing.
+    """
+    if not columns:
+        return df.sparkSession.createDataFrame([], VALUE_COUNTS_SCHEMA)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict[str | None, int]] = [{} for _ in columns]
+        full = [False] * len(columns)
+        for batch in batches:
+            for i, column in enumerate(batch.columns):
+                if full[i]:
+                    continue
+                values, counts = pc.value_counts(column).flatten()
+                # One more than the limit shows that it is passed; one more again, as a NULL may be among them.
+                for value, n in zip(values.slice(0, limit + 2).to_pylist(), counts.to_pylist()):
+                    held[i][value] = held[i].get(value, 0) + n
+                full[i] = len(held[i]) - (None in held[i]) > limit
+        for name, own in zip(columns, held):
+            some = list(own.items())
+            if len(some) > limit + 2:
+                some = [pair for pair in some if pair[0] is not None][: limit + 1]
+            names = pa.array([name] * len(some), pa.string())
+            values = pa.array([value for value, _ in some], pa.string())
+            yield pa.record_batch([names, values, pa.array([n for _, n in some], pa.int64())], ["column_name", "value", "value_count"])
+
+    fields = {f.name: f for f in df.schema.fields}
+    texts = df.select(*[_as_text(fields[name]).alias(f"c{i}") for i, name in enumerate(columns)])
+    return texts.mapInArrow(count, VALUE_COUNTS_SCHEMA).groupBy("column_name", "value").agg(F.sum("value_count").alias("value_count"))
+
+
 def _kind(field_numeric: Column, field_date: Column, distinct: Column, limit: int) -> Column:
     return (
         F.when(field_numeric, "numeric")
@@ -180,7 +225,7 @@ def column_classify(df: DataFrame, limit: int = CATEGORICAL_LIMIT) -> DataFrame:
     """
     spark = df.sparkSession
     open_cols = [f.name for f in df.schema.fields if not is_numeric(f) and not is_date_like(f)]
-    distinct = _distinct_per_column(_value_counts_with_nulls(df, open_cols))
+    distinct = _distinct_per_column(few_value_counts(df, open_cols, limit))
     kinds = _kinds_frame(spark, df).join(distinct, "column_name", "left")
     d = F.coalesce(F.col("distinct_values"), F.lit(0))
     return kinds.select("column_name", _kind(F.col("numeric"), F.col("date_like"), d, limit).alias("kind"))
@@ -234,7 +279,7 @@ def top_values(df: DataFrame, n: int = TOP_VALUES, limit: int = CATEGORICAL_LIMI
     pct is the value's rows over all rows (NULL rows included), 1 place, halves to even.
     """
     open_cols = [f.name for f in df.schema.fields if not is_numeric(f) and not is_date_like(f)]
-    return _top_values_long(df, _value_counts_with_nulls(df, open_cols), n, limit).drop("rank")
+    return _top_values_long(df, few_value_counts(df, open_cols, limit), n, limit).drop("rank")
 
 
 # Schema of one warehouse profile row: the table, then the columns of a table profile.

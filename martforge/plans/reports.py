@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.expressions import divide_round, round_money, year_month_label, zero_if_null
 from martforge.functions.measures import MEASURE_NAMES, grouped_in_one_scan, grouped_measures
+from martforge.operators.key_sets import set_sizes
 from martforge.operators.lookups import lookup, plan_lookups
 from martforge.operators.relational import sort_rows, top_k, top_k_per_group
 from martforge.operators.sequence import global_sequence
@@ -356,6 +357,29 @@ def distinct_customers_by_year(online: DataFrame) -> DataFrame:
     )
 
 
+PERIODS = ("CalendarYear", "CalendarQuarter", "CalendarMonth")
+
+
+def distinct_customers_by_period(sets: DataFrame) -> DataFrame:
+    """Distinct buying customers of each month, quarter and year, from the customer sets of the months.
+
+    ``sets`` are key sets by ``PERIODS``. Quarters and years merge the sets of
+    their months, so no sales line is read again and the counts are exact.
+    Sales outside the calendar are a period of each kind without a year. A
+    period in which no line names its customer has no row.
+    """
+    kinds = {"year": PERIODS[:1], "quarter": PERIODS[:2], "month": PERIODS}
+    parts = [
+        set_sizes(sets, by, "Customers").select(
+            F.lit(kind).alias("Period"),
+            *[F.col(c) if c in by else F.lit(None).cast(sets.schema[c].dataType).alias(c) for c in PERIODS],
+            "Customers",
+        )
+        for kind, by in kinds.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def active_stores_by_year(sales: DataFrame) -> DataFrame:
     """Distinct selling stores and lines per calendar year and sales source."""
     return grouped_measures(sales, ["CalendarYear", "SaleSource"], ["Stores", "Transactions"])

@@ -125,3 +125,25 @@ def test_all_reports_come_from_one_scan_in_their_order(spark, odd):
         own = sorted((r for r in rows if r["report"] == name), key=lambda r: r["position"])
         assert [r["Revenue"] for r in own] == [r["Revenue"] for r in getattr(reports, name)(mart).collect()], name
     mart.unpersist()
+
+
+def test_quotas_stand_beside_the_months_revenue(spark, dates):
+    sales = spark.createDataFrame(
+        [("Store", 1, 1, DAY, Decimal("30")), ("Store", 1, 7, DAY, Decimal("5")), ("Online", 1, -1, DAY, Decimal("4")),
+         ("Store", 2, 1, None, Decimal("8"))],
+        "SaleSource string, StoreKey bigint, ChannelKey int, DateKey date, SalesAmount decimal(19,4)",
+    )
+    quotas = spark.createDataFrame(
+        [(1, 1, DAY, 1, Decimal("40")), (1, 1, DAY, 1, Decimal("20")), (1, 1, DAY, 2, Decimal("0")), (1, 1, LATER, 1, Decimal("9"))],
+        "StoreKey bigint, ChannelKey int, DateKey date, ScenarioKey bigint, SalesAmountQuota decimal(19,4)",
+    )
+    # A channel with the key that online lines carry doesn't rename them.
+    channels = spark.createDataFrame([(1, "Shop"), (-1, "Other")], "ChannelKey int, ChannelName string")
+    got = {tuple(r[:5]): tuple(r[5:]) for r in operations.sales_vs_quota(sales, quotas, dates, channels).collect()}
+    assert got == {
+        (1, "Shop", 2024, 1, 1): (Decimal("30.00"), Decimal("60.00"), Decimal("50.00")),
+        (1, "Shop", 2024, 1, 2): (Decimal("30.00"), Decimal("0.00"), None),
+        (1, "Shop", 2024, 2, 1): (Decimal("0.00"), Decimal("9.00"), Decimal("0.00")),
+        (1, "Online", 2024, 1, None): (Decimal("9.00"), None, None),
+        (2, "Shop", None, None, None): (Decimal("8.00"), None, None),
+    }

@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from martforge import jobs
 from martforge.plans import profiling
@@ -188,3 +189,30 @@ def test_hll_sketch_exact_when_small_and_close_when_large(spark):
             assert est == n, (ym, n, est)
         else:
             assert abs(est - n) <= 0.05 * n, (ym, n, est)
+
+
+def test_few_values_are_counted_exactly_over_many_tasks(spark):
+    # Made-up columns: as many values as the limit, one more, all different, each task its own, only NULL, constant.
+    rows = spark.range(0, 6000, 1, 12).selectExpr(
+        "CASE WHEN id % 7 = 0 THEN NULL ELSE concat('v', id % 5) END AS at_limit",
+        "concat('v', id % 6) AS above",
+        "CAST(id AS string) AS different",
+        "concat('task', id DIV 500) AS by_task",
+        "CAST(NULL AS string) AS missing",
+        "id >= 0 AS constant",
+        "'' AS empty",
+    )
+    counts = profiling.few_value_counts(rows, rows.columns, 5).collect()
+    got = {(r["column_name"], r["value"]): r["value_count"] for r in counts}
+    for name in ("at_limit", "missing", "constant", "empty"):
+        wanted = {(name, r["v"]): r["count"] for r in rows.groupBy(F.col(name).cast("string").alias("v")).count().collect()}
+        assert {k: n for k, n in got.items() if k[0] == name} == wanted
+    values = {name: sum(k[0] == name and k[1] is not None for k in got) for name in rows.columns}
+    assert values["above"] > 5 and values["by_task"] == 12
+    # No task passes on more than a bounded number of values.
+    assert 5 < values["different"] <= 12 * 7
+    kinds = {r["column_name"]: r["kind"] for r in profiling.column_classify(rows, limit=5).collect()}
+    assert {name for name, kind in kinds.items() if kind == "categorical"} == {"at_limit"}
+    top = {r["value"]: (r["value_count"], r["pct"]) for r in profiling.top_values(rows, n=2, limit=5).collect()}
+    assert top == {v: (n, _pct(n, 6000)) for v, n in sorted(
+        ((v, n) for (c, v), n in got.items() if c == "at_limit" and v is not None), key=lambda x: (-x[1], x[0]))[:2]}
