@@ -4,12 +4,15 @@ Every vector belongs to the cell of its nearest pivot. Summaries of the cells,
 their sizes and radii, bound the inner products that a query can have with any
 vector of a cell: at least q.p - |q|r and at most q.p + |q|r. A query goes only to
 cells whose upper bound reaches what other cells surely offer. Cells are cut into
-blocks, so one that holds a large share of all vectors is many units of work; each
-unit multiplies its matrices and returns the best of each query.
+blocks, and each pair of a block and a part of the queries is a unit of work, which
+multiplies two matrices and returns the best of each query. A cell with many units
+is spread over a grid of tasks, so one that holds a large share of all vectors is
+not the work of one task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +25,8 @@ from martforge.llm.corpus import stored
 #: Vectors in a block of a cell, and queries in a block.
 BLOCK = 4096
 QUERIES = 512
+#: Pairs of blocks that one task multiplies, about.
+PAIRS = 256
 #: Below every score, and still a 64-bit integer when its sign is turned.
 _LEFT_OUT = np.iinfo(np.int64).min + 1
 
@@ -38,6 +43,18 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
+def _grid(blocks: int, parts: int) -> tuple[int, int]:
+    """Rows and columns of the grid of tasks for a cell of so many blocks, asked by so many parts of queries.
+
+    A block is sent once for each column and a part once for each row, so a
+    square grid sends the least.
+    """
+    tasks = math.ceil(blocks * parts / PAIRS)
+    columns = min(parts, math.ceil(math.sqrt(tasks)))
+    rows = min(blocks, math.ceil(tasks / columns))
+    return rows, min(parts, math.ceil(tasks / rows))
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 48) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, itself left out.
 
@@ -117,21 +134,29 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 48)
                 ["query_id", "cell", "query"],
             )
 
+    def by_cell(values: dict[int, int]) -> Column:
+        return F.create_map(*[F.lit(int(x)) for pair in values.items() for x in pair])[F.col("cell")]
+
+    queries = placed.where("is_query").select("vec_id", "data").distinct()
+    parts = max(1, -(-queries.count() // QUERIES))
     blocks = {row["cell"]: -(-row["n"] // BLOCK) for row in summary}
-    n_blocks = F.create_map(*[F.lit(int(x)) for pair in blocks.items() for x in pair])
+    grids = {cell: _grid(n, parts) for cell, n in blocks.items()}
+    rows, columns = (by_cell({cell: grid[side] for cell, grid in grids.items()}) for side in (0, 1))
     # Queries and vectors of one block meet as two lists of bounded length.
     data = (
-        placed.withColumn("block", F.pmod(F.xxhash64("vec_id", "data"), n_blocks[F.col("cell")]).cast("int"))
+        placed.withColumn("block", F.pmod(F.xxhash64("vec_id", "data"), by_cell(blocks)).cast("int"))
         .groupBy("cell", "block")
         .agg(F.collect_list("vec_id").alias("ids"), F.collect_list("data").alias("rows"))
+        .withColumn("row", F.pmod("block", rows))
+        .withColumn("column", F.explode(F.sequence(F.lit(0), columns - 1)))
     )
-    queries = placed.where("is_query").select("vec_id", "data").distinct()
-    parts = max(1, -(-queries.count() // QUERIES))
     alike = placed.groupBy("vec_id").agg(F.count("*").alias("alike"))
     asked = (
         queries.join(alike, "vec_id").select("vec_id", "data", "alike").mapInArrow(needed, "query_id bigint, cell int, query binary")
-        .groupBy("cell", F.pmod(F.xxhash64("query_id"), F.lit(parts)).alias("part"))
+        .groupBy("cell", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("part"))
         .agg(F.collect_list("query_id").alias("query_ids"), F.collect_list("query").alias("queries"))
+        .withColumn("column", F.pmod("part", columns))
+        .withColumn("row", F.explode(F.sequence(F.lit(0), rows - 1)))
     )
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +181,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 48)
                     ["query_id", "vec_id", "score"],
                 )
 
-    found = data.join(asked, "cell").select("ids", "rows", "query_ids", "queries")
+    found = data.join(asked, ["cell", "row", "column"]).select("ids", "rows", "query_ids", "queries")
     solved = found.mapInArrow(solve, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return solved.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -153,6 +153,24 @@ def test_nearest_vectors_of_a_repeated_id_come_from_other_cells(spark):
     assert [tuple(r) for r in got] == [(50, i, i, 0) for i in range(1, 6)]
 
 
+def test_a_large_cell_is_the_work_of_many_tasks(spark, monkeypatch):
+    for blocks, parts in ((1, 1), (3, 40), (24000, 4000), (1, 100000), (100000, 1)):
+        rows, columns = nearest._grid(blocks, parts)
+        assert rows <= blocks and columns <= parts
+        assert math.ceil(blocks / rows) * math.ceil(parts / columns) <= 2 * nearest.PAIRS
+    # Made-up vectors, most of them equal, in small blocks: one cell has a grid of many tasks.
+    for name, size in (("BLOCK", 20), ("QUERIES", 5), ("PAIRS", 4)):
+        monkeypatch.setattr(nearest, name, size)
+    vectors = {i: [7, 7] if i % 5 else [i, -i] for i in range(400)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id bigint, vector array<bigint>")
+    got = {}
+    for r in nearest.nearest(table, F.col("vec_id") % 8 == 0, k=3, pivots=4).collect():
+        got.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
+    for q in range(0, 400, 8):
+        best = sorted((-int(np.dot(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:3]
+        assert sorted(got[q]) == [(k, i, -s) for k, (s, i) in enumerate(best, 1)]
+
+
 def test_very_long_words_as_the_library_does():
     draw = random.Random(10)
     library = Tokenizer.from_file(_vocabulary())
