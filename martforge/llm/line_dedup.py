@@ -4,8 +4,9 @@ Two Bloom filters of a fixed size hold the hashes of lines seen once and seen
 twice. Every task fills its own pair and the pairs are merged: a bit set in two
 tasks, or twice in one, is a bit seen twice. A line whose bits are all seen
 twice is a suspect. Only suspects are shuffled, as 128-bit digests, to count
-their documents exactly and choose the one that keeps the line. Other lines
-never leave the task that reads them. Should a corpus outgrow the filters, more
+their documents exactly and choose the one that keeps the line. Then the texts
+that lose a line are shuffled to meet the digests of those lines; all others stay
+in the task that reads them. Should a corpus outgrow the filters, more
 lines are suspects and more digests are shuffled; the result is the same.
 """
 
@@ -17,10 +18,10 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.corpus import stored
+from martforge.llm.corpus import join_groups, rows_in, stored
 
 BLANKS = " \t\n\v\f\r"
 #: Bytes of a piece of a filter, the unit in which filters are merged.
@@ -130,8 +131,8 @@ def drop_shared_lines(
         .agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper"))
         .where(F.col("holders") >= min_docs)
     )
-    losing = (
-        found.join(shared, "key")
+    losing = stored(
+        join_groups(found, shared, "key", "holders")
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("doc_id").alias("__doc"))
         .agg(F.collect_set("key").alias("__keys"))
@@ -147,10 +148,15 @@ def drop_shared_lines(
             rows.append(("\n".join(stay), len(lines), len(lines) - len(stay)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(losing, F.col("doc_id").cast("bigint").eqNullSafe(F.col("__doc")), "left")
-    marked = joined.withColumn("__kept", kept("text", "__keys"))
-    return marked.select(
-        *[F.col("__kept.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
-        "__kept.n_lines",
-        "__kept.n_dropped",
-    )
+    def result(rows: DataFrame, text: Column, n_lines: Column, n_dropped: Column) -> DataFrame:
+        others = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
+        return rows.select(*others, n_lines.alias("n_lines"), n_dropped.alias("n_dropped"))
+
+    doc_id = F.col("doc_id").cast("bigint")
+    marked = docs.withColumn("__loses", rows_in(losing, "__doc")(F.xxhash64(doc_id)))
+    whole = F.coalesce("text", F.lit(""))
+    breaks = F.length(whole) - F.length(F.replace(whole, F.lit("\n"), F.lit("")))
+    untouched = result(marked.where(~F.col("__loses")), whole, (breaks + 1).cast("bigint"), F.lit(0).cast("bigint"))
+    joined = marked.where("__loses").join(losing, doc_id.eqNullSafe(F.col("__doc")), "left")
+    cut = joined.withColumn("__kept", kept("text", "__keys"))
+    return untouched.unionByName(result(cut, F.col("__kept.text"), F.col("__kept.n_lines"), F.col("__kept.n_dropped")))

@@ -11,7 +11,7 @@ rather than all pairs. Linked documents are joined into components.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.components import connected_components
-from martforge.llm.corpus import stored
+from martforge.llm.corpus import rows_in, stored
 from martforge.llm.shingles import TOGETHER, band_hashes, shingle_sets
 
 ROWS = 4
@@ -28,8 +28,6 @@ ROWS = 4
 MISSED = 1e-5
 #: Members in a block of a bucket.
 BLOCK = 256
-#: Places in the filter of documents whose sets are compared: 8 MB.
-FILTER_BITS = 1 << 26
 #: Bytes kept of each shingle's hash: two of 1,000 shingles agree by chance once in a million pairs.
 HASH_BYTES = 5
 
@@ -122,29 +120,6 @@ def _links(percent: int):
     return links
 
 
-def _chosen_by(units: DataFrame) -> Callable[[Column], Column]:
-    """A test for the hashes of documents that are in some unit of work; a few others pass it too.
-
-    It is a Bloom filter of ``FILTER_BITS`` with one place for each document,
-    whatever the number of documents.
-    """
-    place = F.pmod(F.xxhash64("doc_id", "text_id"), F.lit(FILTER_BITS)) + 1
-    parts = units.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    rows = parts.collect()
-    found = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in rows:
-        own = np.frombuffer(row["bits"], np.uint8)
-        found[(row["part"] - 1) * len(own) : row["part"] * len(own)] = own
-    sent = units.sparkSession.sparkContext.broadcast(found)
-
-    @F.arrow_udf("boolean")
-    def chosen(hashes: pa.Array) -> pa.Array:
-        at = hashes.to_numpy() % FILTER_BITS
-        return pa.array((sent.value[at >> 3] >> (at & 7)) & 1 == 1)
-
-    return chosen
-
-
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The group of near copies of every document.
 
@@ -197,7 +172,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .drop("block", "other")
     )
     # Most documents share no bucket, and their sets stay where they are.
-    chosen = _chosen_by(units)
+    chosen = rows_in(units, "doc_id", "text_id")
     sets = able.select("doc_id", text_id, "shingles").where(chosen(F.xxhash64("doc_id", "text_id")))
     sets = sets.dropDuplicates(["doc_id", "text_id"])
     links = (

@@ -72,6 +72,20 @@ def test_quality_on_held_out_texts(spark, documents):
     assert quality.score_quality(documents([(1, "a")]), labels.limit(0)).head()["quality_score"] > 0.3
 
 
+def test_a_very_common_line_leaves_all_documents_but_one(documents):
+    # Made up: one line is in every document, so it is hot; others are in a few, and odd ids lose nothing else.
+    common = "a line that every document holds"
+    rows = [(i, f"{common}\nown line of document number {i}" + (f"\nshared by a few documents {i // 10}" if i % 2 == 0 else "")) for i in range(3000)]
+    rows += [(None, common), (5000, "only lines of its own\n\n")]
+    got = {r["doc_id"]: r for r in line_dedup.drop_shared_lines(documents(rows)).collect()}
+    assert len(got) == 3002 and got[5000]["n_dropped"] == 0 and got[5000]["n_lines"] == 3 and got[5000]["text"] == "only lines of its own\n\n"
+    assert got[None]["text"] == "" and got[None]["n_dropped"] == 1
+    for i in range(3000):
+        lines = rows[i][1].split("\n")
+        stay = [line for k, line in enumerate(lines) if k == 1 or (k == 0 and i == 2999) or (k == 2 and i % 10 == 8)]
+        assert (got[i]["text"].split("\n"), got[i]["n_lines"], got[i]["n_dropped"]) == (stay, len(lines), len(lines) - len(stay))
+
+
 def test_shared_lines_stay_in_one_document(documents):
     line, other = "A line that several documents share", "a line that only two documents share"
     rows = [
