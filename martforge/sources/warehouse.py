@@ -139,11 +139,15 @@ class Warehouse:
         """Store ``df`` as the new version of ``name``, wholly replacing what readers see; returns rows written.
 
         The rows are counted while they are written, without reading them back.
-        Readers that filter on a column of ``partition_by`` read only its folders.
+        Readers that filter on a column of ``partition_by`` read only its folders. Rows of one folder are
+        brought together first, so the number of files follows their size and not the number of tasks;
+        adaptive execution splits a large folder over many tasks.
         """
         version = _new_version()
         folder = f"{self.table_folder(name)}/{version}"
         written = Observation(f"write-{name}-{version}")
+        if partition_by:
+            df = df.hint("rebalance", *[F.col(c) for c in partition_by])
         df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
             folder, partitionBy=list(partition_by) or None
         )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martforge.plans import refresh
+from martforge.plans import marts, refresh
 from martforge.sources import csv as csv_source
 from martforge.sources.export import export_bundle, parquet_export
 from martforge.sources.tables import load_tables
@@ -151,3 +151,31 @@ def test_mart_build_and_test(spark, sf0001, scratch):
     by_test = {(r["table_name"], r["column_name"], r["test"]): r for r in results}
     assert by_test[("all_sales", "SaleSource", "accepted_values")]["passed"]
     assert all(r["passed"] == (r["failures"] == 0) for r in results)
+
+
+def test_files_of_a_folder_follow_its_size(spark, scratch):
+    # Made-up rows: one year holds nearly all of them, spread over 20 tasks as the others are.
+    rows = spark.range(0, 200_000, 1, 20).select(
+        F.col("id"), F.when(F.col("id") % 100 < 98, 2024).otherwise(2020 + F.col("id") % 2).alias("year"), F.sha2(F.col("id").cast("string"), 256).alias("v")
+    )
+    wh, files = Warehouse(spark, scratch), {}
+    for size in ("64MB", "1MB"):
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+        try:
+            assert wh.write("t", rows, partition_by=["year"]) == 200_000
+        finally:
+            spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        stored = wh.read("t")
+        assert stored.select("id", "year", "v").exceptAll(rows.select("id", F.col("year").cast("int"), "v")).isEmpty()
+        files[size] = len(stored.inputFiles())
+    assert files["64MB"] <= 3 and files["1MB"] > 3
+
+
+def test_exported_mart_has_the_declared_column_order(spark, sf0001, scratch):
+    wh = Warehouse(spark, f"{scratch}/tables")
+    for name, table in load_tables(spark, sf0001).items():
+        wh.write(name, table)
+    os.mkdir(f"{scratch}/no_extracts")
+    run = refresh.warehouse_refresh_run(spark, f"{scratch}/no_extracts", wh, f"{scratch}/export")
+    assert {r["step"] for r in run.collect()} >= {"build", "export"}
+    assert tuple(spark.read.parquet(f"{scratch}/export/all_sales.parquet").columns) == marts.ALL_SALES_COLUMNS
