@@ -588,7 +588,9 @@ def clustered_sales_mart(spark: SparkSession, folder: str, path: str | None = No
     """
     t = load_tables(spark, folder)
     lines = marts.merge_sales(t["fact_sales"], t["fact_online_sales"])
-    mart = clustered_write(marts.all_sales(t), path or fresh_folder(spark, "clustered-mart"), CLUSTER_KEYS, keys_from=lines)
+    mart = clustered_write(
+        lambda deal: marts.all_sales(t, arrange=deal), path or fresh_folder(spark, "clustered-mart"), CLUSTER_KEYS, keys_from=lines
+    )
     files, tried = mart.ranges().count(), []
     for key in CLUSTER_KEYS:
         values = mart.rows().select(key).where(F.col(key).isNotNull()).distinct()

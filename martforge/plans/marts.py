@@ -17,7 +17,7 @@ large to broadcast the shuffle carries online lines only.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -321,6 +321,7 @@ def sales_lines(
     attach: Iterable[str] = (),
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     sources: Iterable[str] = (STORE_SOURCE, ONLINE_SOURCE),
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Merged sales lines with the attributes of the requested dimensions.
 
@@ -329,6 +330,9 @@ def sales_lines(
     dimension key multiplies it. Attribute names are those of the mart
     (CalendarYear, ChannelName, StoreCountry, ProductCategoryName, ...).
     ``sources`` restricts the lines to 'Store' and/or 'Online' sales.
+    ``arrange`` may shuffle and sort the lines, and is applied while they are
+    narrow: they have their keys, measures and calendar, and the attributes of
+    dimensions too large to broadcast. Others are added without moving a line.
     """
     wanted = list(dict.fromkeys(attach))
     if wanted:
@@ -336,11 +340,13 @@ def sales_lines(
     else:
         sides, broadcast = {}, {}
 
+    # Before they are arranged, lines meet the sides that shuffle them, and the calendar.
+    early = [name for name in wanted if arrange is None or name == "date" or not broadcast[name]]
     sources = set(sources)
     branches = []
     if STORE_SOURCE in sources:
         store = conform_store_sales(tables["fact_sales"])
-        if "customer" in sides:
+        if "customer" in early:
             types = {f.name: f.dataType for f in sides["customer"].schema.fields}
             store = store.select(
                 "*", *[F.lit(None).cast(types[c]).alias(c) for c in sides["customer"].columns if c != "CustomerKey"]
@@ -348,7 +354,7 @@ def sales_lines(
         branches.append(store)
     if ONLINE_SOURCE in sources:
         online = conform_online_sales(tables["fact_online_sales"])
-        if "customer" in sides:
+        if "customer" in early:
             if broadcast["customer"]:
                 online = lookup(online, sides["customer"], "CustomerKey", broadcast=True)
             else:
@@ -359,7 +365,21 @@ def sales_lines(
         raise ValueError("no sales source selected")
     lines = branches[0] if len(branches) == 1 else branches[0].unionByName(branches[1])
 
-    for name in wanted:
+    lines = _with_attributes(lines, early, sides, broadcast)
+    if arrange is None:
+        return lines
+    late = [name for name in wanted if name not in early]
+    lines = arrange(lines)
+    if "customer" in late:
+        lines = lookup(lines, sides["customer"], "CustomerKey", broadcast=True)
+    return _with_attributes(lines, late, sides, broadcast)
+
+
+def _with_attributes(
+    lines: DataFrame, names: Iterable[str], sides: Mapping[str, DataFrame], broadcast: Mapping[str, bool]
+) -> DataFrame:
+    """Lines with the attributes of the named dimensions, apart from the customer's."""
+    for name in names:
         side = sides[name]
         if name == "date":
             lines = lookup(lines, side, [("DateKey", "__date")], broadcast=broadcast[name], spread_by="SaleKey")
@@ -402,15 +422,17 @@ ALL_SALES_COLUMNS: tuple[str, ...] = (
 )
 
 
-def all_sales(tables: Mapping[str, DataFrame], max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+def all_sales(tables: Mapping[str, DataFrame], max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+              arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The 66-column sales mart: every sales line with all dimension attributes and derived measures.
 
     Returned and discount amounts are zero-filled (their quantities stay
     NULL); GrossProfit is amount less cost, GrossMarginPct the line margin to
     2 places (NULL unless the amount is positive) and NetSalesAmount the
-    amount less returns.
+    amount less returns. ``arrange`` shuffles the lines while they are narrow,
+    as in :func:`sales_lines`.
     """
-    lines = sales_lines(tables, ATTACHMENTS, max_broadcast_bytes)
+    lines = sales_lines(tables, ATTACHMENTS, max_broadcast_bytes, arrange=arrange)
     derived = {
         "ReturnAmount": zero_if_null("ReturnAmount").cast("decimal(19,4)"),
         "DiscountAmount": zero_if_null("DiscountAmount").cast("decimal(19,4)"),

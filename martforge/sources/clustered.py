@@ -9,12 +9,14 @@ covers is stored beside the table, and a filter looks there first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.sources.warehouse import keep_order
+
 #: The curve has 8 pieces for each wanted file, up to this power of two; a larger piece is dealt over several files.
 _FINER, _MOST_BITS = 3, 18
 
@@ -89,18 +91,21 @@ class ClusteredTable:
         return rows.where(F.col(key) == F.lit(value))
 
 
-def clustered_write(df: DataFrame, path: str, keys: Sequence[str], rows_per_file: int = 1_000_000, least_files: int = 128,
-                    keys_from: DataFrame | None = None) -> ClusteredTable:
+def clustered_write(df: DataFrame | Callable[[Callable[[DataFrame], DataFrame]], DataFrame], path: str, keys: Sequence[str],
+                    rows_per_file: int = 1_000_000, least_files: int = 128, keys_from: DataFrame | None = None) -> ClusteredTable:
     """Store ``df`` at the new ``path`` so that a filter on any one of ``keys`` (numbers, dates or times) reads few files.
 
     A file has at most about ``rows_per_file`` rows, and fewer where the table
     would otherwise have under ``least_files``. ``keys_from`` may hold the keys
     of the same rows at less cost, such as the facts that a joined ``df`` comes
-    from; they only decide on the layout. The ranges are written last: a stopped
+    from; they only decide on the layout. Then ``df`` may also be a function
+    that returns the rows: it gets another one, which deals rows over the files,
+    and applies it to them while they are narrow. What it adds to them later must
+    not shuffle them. The ranges are written last: a stopped
     write leaves a folder without them, which :class:`ClusteredTable` can't open.
     """
-    spark = df.sparkSession
     known = (df if keys_from is None else keys_from).select(*keys)
+    spark = known.sparkSession
     total = known.count()
     size = max(1, min(rows_per_file, -(-total // least_files)))
     bits = min(_MOST_BITS, (max(total, 1) // size).bit_length() + _FINER)
@@ -110,10 +115,14 @@ def clustered_write(df: DataFrame, path: str, keys: Sequence[str], rows_per_file
     # One row for each piece of the curve, of which there are 2^18 at most.
     files = spark.createDataFrame(pieces, "__piece int, __first int, __files int")
     many = max((first + n for _, first, n in pieces), default=1)
-    spread = F.pmod(F.xxhash64(*df.columns), F.col("__files")).cast("int")
-    dealt = df.withColumn("__piece", place).join(F.broadcast(files), "__piece", "left")
-    dealt = dealt.withColumn("__file", F.coalesce(F.col("__first") + spread, F.lit(0)))
-    dealt.repartitionById(many, "__file").sortWithinPartitions(*keys).select(*df.columns).write.mode("errorifexists").parquet(f"{path}/rows")
+
+    def deal(rows: DataFrame) -> DataFrame:
+        spread = F.pmod(F.xxhash64(*rows.columns), F.col("__files")).cast("int")
+        dealt = rows.withColumn("__piece", place).join(F.broadcast(files), "__piece", "left")
+        dealt = dealt.withColumn("__file", F.coalesce(F.col("__first") + spread, F.lit(0)))
+        return keep_order(dealt.repartitionById(many, "__file").sortWithinPartitions(*keys).select(*rows.columns))
+
+    (deal(df) if isinstance(df, DataFrame) else df(deal)).write.mode("errorifexists").parquet(f"{path}/rows")
 
     table = ClusteredTable(spark, path)
     covered = [F.struct(F.min(k).alias("least"), F.max(k).alias("greatest")).alias(k) for k in keys]

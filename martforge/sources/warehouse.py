@@ -34,6 +34,17 @@ def _new_version() -> str:
     return f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def gather(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with the rows of each folder brought together and in order, before broadcast lookups make them wider."""
+    together = df.hint("rebalance", *[F.col(c) for c in partition_by]).sortWithinPartitions(*partition_by)
+    return keep_order(together)
+
+
+def keep_order(df: DataFrame) -> DataFrame:
+    """``df`` as it is; Spark would drop a sort that stands right below a join, though broadcast joins keep the order."""
+    return df.where(F.spark_partition_id() >= 0)
+
+
 class Warehouse:
     """Stored tables under one root folder."""
 
@@ -135,18 +146,19 @@ class Warehouse:
         """Rows of the current version; 0 when the table is missing."""
         return self.read(name).count() if self.exists(name) else 0
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), gathered: bool = False) -> int:
         """Store ``df`` as the new version of ``name``, wholly replacing what readers see; returns rows written.
 
         The rows are counted while they are written, without reading them back.
         Readers that filter on a column of ``partition_by`` read only its folders. Rows of one folder are
         brought together first, so the number of files follows their size and not the number of tasks;
-        adaptive execution splits a large folder over many tasks.
+        adaptive execution splits a large folder over many tasks. ``gathered`` rows went through :func:`gather`
+        before they got all their columns, and are written where they are.
         """
         version = _new_version()
         folder = f"{self.table_folder(name)}/{version}"
         written = Observation(f"write-{name}-{version}")
-        if partition_by:
+        if partition_by and not gathered:
             df = df.hint("rebalance", *[F.col(c) for c in partition_by])
         df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
             folder, partitionBy=list(partition_by) or None

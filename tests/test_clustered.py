@@ -5,6 +5,8 @@ import os
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from martforge import jobs
 from martforge.sources.clustered import ClusteredTable, clustered_write
 
@@ -58,3 +60,16 @@ def test_sales_mart_is_whole_and_filters_skip_files(spark, sf0001, scratch):
         assert row["value"] == str(values[(len(values) - 1) // 2])
         assert row["rows"] == fresh.where(f"{key} = '{row['value']}'").count()
         assert row["files"] >= 64 and row["files_read"] <= row["files"] // 2
+
+
+def test_rows_are_dealt_before_they_get_wide(spark, scratch):
+    df, seen = _table(spark, 900), []
+
+    def widened(deal):
+        seen.append(deal(df))
+        return seen[0].withColumn("note", F.repeat(F.lit("x"), 100))
+
+    table = clustered_write(widened, os.path.join(scratch, "w"), KEYS, rows_per_file=100, keys_from=df)
+    assert seen[0].columns == df.columns
+    assert Counter(table.rows().select(df.columns).collect()) == Counter(df.collect())
+    assert table.rows().where("length(note) = 100").count() == 900
