@@ -179,3 +179,31 @@ def test_exported_mart_has_the_declared_column_order(spark, sf0001, scratch):
     run = refresh.warehouse_refresh_run(spark, f"{scratch}/no_extracts", wh, f"{scratch}/export")
     assert {r["step"] for r in run.collect()} >= {"build", "export"}
     assert tuple(spark.read.parquet(f"{scratch}/export/all_sales.parquet").columns) == marts.ALL_SALES_COLUMNS
+
+
+@pytest.fixture
+def gathered(monkeypatch):
+    """The columns of lines that were brought together by year."""
+    seen = []
+
+    def gather(lines, years, real=refresh.gather):
+        seen.append(set(lines.columns))
+        return real(lines, years)
+
+    monkeypatch.setattr(refresh, "gather", gather)
+    return seen
+
+
+def test_mart_is_built_from_lines_gathered_while_narrow(spark, sf0001, scratch, gathered):
+    warehouse, tables = Warehouse(spark, scratch), load_tables(spark, sf0001)
+    refresh.build_marts(warehouse, tables)
+    assert gathered and gathered[0].isdisjoint({"StoreName", "ProductName", "CustomerName"})
+    stored, plain = warehouse.read("all_sales").select(*marts.ALL_SALES_COLUMNS), marts.all_sales(tables)
+    assert stored.exceptAll(plain).isEmpty() and plain.exceptAll(stored).isEmpty()
+
+
+def test_arranged_mart_has_the_same_rows_where_lookups_shuffle(spark, sf0001):
+    tables = load_tables(spark, sf0001)
+    mart = marts.all_sales(tables, 0, arrange=lambda lines: lines.repartition(3, "CalendarYear"))
+    plain = marts.all_sales(tables)
+    assert mart.columns == plain.columns and mart.exceptAll(plain).isEmpty() and plain.exceptAll(mart).isEmpty()
