@@ -557,7 +557,7 @@ FROM all_sales WHERE SaleSource = 'Online' GROUP BY CustomerCountry, StoreCountr
 def warehouse_sql(spark: SparkSession, folder: str, query: str = COUNTRY_FLOWS) -> DataFrame:
     """The answer to a SQL query over the stored sales mart, here online sales between countries."""
     warehouse = _warehouse(spark, folder, None, "sql-warehouse")
-    warehouse.write("all_sales", marts.all_sales(load_tables(spark, folder)), partition_by=["CalendarYear"])
+    refresh.store_sales_mart(warehouse, load_tables(spark, folder))
     return warehouse.query(query)
 
 

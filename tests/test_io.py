@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martforge import jobs
 from martforge.plans import marts, refresh
 from martforge.sources import csv as csv_source
 from martforge.sources.export import export_bundle, parquet_export
@@ -202,6 +203,11 @@ def test_mart_is_built_from_lines_gathered_while_narrow(spark, sf0001, scratch,
     assert stored.exceptAll(plain).isEmpty() and plain.exceptAll(stored).isEmpty()
 
 
+def test_mart_for_sql_is_built_from_lines_gathered_while_narrow(spark, sf0001, gathered):
+    assert jobs.warehouse_sql(spark, sf0001).count() > 0
+    assert gathered and gathered[0].isdisjoint({"StoreName", "ProductName", "CustomerName"})
+
+
 def test_arranged_mart_has_the_same_rows_where_lookups_shuffle(spark, sf0001):
     tables = load_tables(spark, sf0001)
     mart = marts.all_sales(tables, 0, arrange=lambda lines: lines.repartition(3, "CalendarYear"))
